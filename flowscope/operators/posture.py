@@ -321,3 +321,89 @@ def median_3(col: str) -> F.Column:
     confidences have at most 1,001 distinct values, so memory stays bounded.
     """
     return round_half_up(F.percentile(F.col(col), F.lit(0.5)), 3)
+
+
+def command_brief(enriched: DataFrame, quality: DataFrame) -> DataFrame:
+    """One-row brief: status, totals, severity mix, confidence, leaders, techniques, quality, next actions.
+
+    Totals come from one aggregate; the three leaders from one grouped count of
+    (dimension, value) pairs; everything is joined as one-row frames.
+    """
+    from flowscope.plans.sizing import attach_row
+
+    totals = enriched.agg(
+        F.count(F.lit(1)).alias("total_flows"),
+        F.count_if(ATTACK).alias("attack_count"),
+        F.count_if(F.col("severity") == "Critical").alias("critical"),
+        F.count_if(F.col("severity") == "High").alias("high"),
+        F.count_if(F.col("severity") == "Medium").alias("medium"),
+        F.count_if(F.col("confidence") < 0.65).alias("low_confidence"),
+        median_3("confidence").alias("median_confidence"),
+        F.count_distinct(F.when(ATTACK, F.col("mitre_id"))).alias("technique_count"),
+    )
+    ranked = leaders(attacks(enriched))
+    top = ranked.groupBy().agg(
+        F.max(F.when((F.col("dim") == "class") & (F.col("r") == 1), F.col("v"))).alias("top_attack"),
+        F.max(F.when((F.col("dim") == "class") & (F.col("r") == 1), F.col("c"))).alias("top_attack_count"),
+        F.max(F.when((F.col("dim") == "service") & (F.col("r") == 1), F.col("v"))).alias("top_service"),
+        F.max(F.when((F.col("dim") == "country") & (F.col("r") == 1), F.col("v"))).alias("top_country"),
+        F.sort_array(F.collect_list(F.when((F.col("dim") == "class") & (F.col("r") <= 3),
+                                           F.struct(F.col("r"), F.col("v"))))).alias("top3"),
+    )
+    row = attach_row(attach_row(totals, top), quality.select(F.col("score").alias("quality_score"),
+                                                             F.col("grade").alias("quality_grade")))
+    status = (
+        F.when(F.col("critical") > 0, "CONTAINMENT REQUIRED").when(F.col("high") > 0, "INVESTIGATE NOW")
+        .when(F.col("medium") > 0, "ELEVATED WATCH").otherwise("NORMAL MONITORING")
+    )
+    return row.select(
+        status.alias("status"),
+        F.col("total_flows").cast("bigint"), F.col("attack_count").cast("bigint"),
+        ratio_or_zero(F.col("attack_count"), F.col("total_flows")).alias("attack_ratio"),
+        F.col("critical").cast("bigint"), F.col("high").cast("bigint"), F.col("medium").cast("bigint"),
+        F.col("low_confidence").cast("bigint"), "median_confidence",
+        F.coalesce("top_attack", F.lit("None")).alias("top_attack"),
+        F.coalesce("top_attack_count", F.lit(0)).cast("bigint").alias("top_attack_count"),
+        F.coalesce("top_service", F.lit("Unknown")).alias("top_service"),
+        F.coalesce("top_country", F.lit("Unknown")).alias("top_country"),
+        F.col("technique_count").cast("int"),
+        F.col("quality_score").cast("int"), "quality_grade",
+        next_actions(F.transform("top3", lambda s: s["v"])).alias("next_actions"),
+    )
+
+
+def incident_report_tables(enriched: DataFrame, audit_actions: DataFrame, top_n: int = 10) -> DataFrame:
+    """The tables behind an incident report, as one long table of (section, rank, item, detail, value).
+
+    Sections: dominant class (all flows), top techniques with tactic, top origin
+    countries, one recommendation per attack class seen, and the audit trail by
+    action type.
+    """
+    spark = enriched.sparkSession
+
+    def ranked(df: DataFrame, section: str, item: F.Column, detail: F.Column, limit: int | None) -> DataFrame:
+        order = [F.desc("value"), F.asc("item")]
+        out = df.select(F.lit(section).alias("section"), item.alias("item"), detail.alias("detail"),
+                        F.col("value").cast("bigint"))
+        out = out.orderBy(*order).limit(limit) if limit else out
+        return out.withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy(*order)).cast("int"))
+
+    by_class = enriched.groupBy("predicted_class").agg(F.count(F.lit(1)).alias("value"))
+    dominant = ranked(by_class, "dominant_class", F.col("predicted_class"),
+                      F.format_string("%d flows", F.col("value")), 1)
+    tech = attacks(enriched).groupBy("mitre_id", "mitre_technique", "tactic").agg(F.count(F.lit(1)).alias("value"))
+    techniques = ranked(tech, "technique", F.col("mitre_id"),
+                        F.concat(F.col("mitre_technique"), F.lit(" / "), F.col("tactic")), top_n)
+    ctry = attacks(enriched).groupBy("country").agg(F.count(F.lit(1)).alias("value"))
+    countries = ranked(ctry, "origin", F.col("country"), F.lit("attacks"), top_n)
+    wording = spark.createDataFrame([(k, obj, acts[0]) for k, (obj, acts) in CLASS_RESPONSE.items()],
+                                    "predicted_class string, objective string, first_action string")
+    recs = attacks(enriched).groupBy("predicted_class").agg(F.count(F.lit(1)).alias("value")).join(
+        F.broadcast(wording), "predicted_class", "left")
+    recommendations = ranked(recs, "recommendation", F.col("predicted_class"),
+                             F.concat_ws(": ", F.col("objective"), F.col("first_action")), None)
+    audit = audit_actions.groupBy("action_type").agg(F.count(F.lit(1)).alias("value"))
+    trail = ranked(audit, "audit", F.col("action_type"), F.lit("actions"), None)
+    cols = ["section", "rank", "item", "detail", "value"]
+    return dominant.select(*cols).unionByName(techniques.select(*cols)).unionByName(countries.select(*cols)) \
+        .unionByName(recommendations.select(*cols)).unionByName(trail.select(*cols))

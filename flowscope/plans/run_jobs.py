@@ -213,3 +213,18 @@ def control_coverage(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT
 def compliance_posture(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
                        include_benign: bool = False) -> DataFrame:
     return compliance.compliance_posture(control_coverage(spark, tables_dir, run_id, None, include_benign))
+
+
+def command_brief(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """One-row brief of a run, with the quality score of the run's landed rows taken as one file."""
+    from flowscope.operators.clean import DATA_COLUMNS, quality_figures, quality_score_columns
+
+    flow_log = table(spark, tables_dir, "flow_log")
+    ids = run_scores(table(spark, tables_dir, "detector_scores"), run_id).select("flow_id")
+    run_rows = flow_log.join(ids, "flow_id", "left_semi").select(*DATA_COLUMNS)
+    quality = quality_figures(run_rows, []).select(*quality_score_columns())
+    return posture.command_brief(enriched(spark, tables_dir, run_id), quality)
+
+
+def incident_report_tables(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    return posture.incident_report_tables(enriched(spark, tables_dir, run_id), table(spark, tables_dir, "audit_actions"))
