@@ -16,11 +16,13 @@ from flowscope.functions.severity import defcon_level, severity_of_rank, severit
 from flowscope.operators.enrich import class_context, stage_number
 from flowscope.plans.sizing import attach_row
 
-ATTACK = F.col("predicted_class") != F.lit(BENIGN)
+def is_attack() -> F.Column:
+    """True for flows whose predicted class is not BENIGN."""
+    return F.col("predicted_class") != F.lit(BENIGN)
 
 
 def attacks(enriched: DataFrame) -> DataFrame:
-    return enriched.filter(ATTACK)
+    return enriched.filter(is_attack())
 
 
 def utc_date(ts: F.Column) -> F.Column:
@@ -32,7 +34,7 @@ def batch_summary(enriched: DataFrame) -> DataFrame:
     """One row: flows, attacks, attack ratio, highest advisory severity, advisories fired."""
     agg = enriched.agg(
         F.count(F.lit(1)).alias("flows"),
-        F.count_if(ATTACK).alias("attacks"),
+        F.count_if(is_attack()).alias("attacks"),
         F.max(severity_rank("severity")).alias("max_rank"),
         F.sum(F.size("advisories")).alias("advisories_fired"),
     )
@@ -98,7 +100,7 @@ def sensor_daily_posture(enriched: DataFrame) -> DataFrame:
         enriched.filter(F.col("sensor").isNotNull() & F.col("ts").isNotNull())
         .withColumn("day", utc_date(F.col("ts")))
         .groupBy("sensor", "day")
-        .agg(F.count(F.lit(1)).alias("flows"), F.count_if(ATTACK).alias("attacks"), *_severity_count_columns())
+        .agg(F.count(F.lit(1)).alias("flows"), F.count_if(is_attack()).alias("attacks"), *_severity_count_columns())
     )
     raw = threat_raw(F.col("critical"), F.col("high"), F.col("medium"), F.col("low"), F.col("flows"))
     return grouped.select(
@@ -264,7 +266,7 @@ def attack_surface(enriched: DataFrame, limit: int = 12) -> DataFrame:
 
 def remediation_plan(run_scores: DataFrame) -> DataFrame:
     """One plan line per attack class seen in the run's scores."""
-    classes = run_scores.select("predicted_class").filter(ATTACK).distinct()
+    classes = run_scores.select("predicted_class").filter(is_attack()).distinct()
     spark = run_scores.sparkSession
     wording = spark.createDataFrame(
         [(k, obj, acts[0]) for k, (obj, acts) in CLASS_RESPONSE.items()],
@@ -333,13 +335,13 @@ def command_brief(enriched: DataFrame, quality: DataFrame) -> DataFrame:
 
     totals = enriched.agg(
         F.count(F.lit(1)).alias("total_flows"),
-        F.count_if(ATTACK).alias("attack_count"),
+        F.count_if(is_attack()).alias("attack_count"),
         F.count_if(F.col("severity") == "Critical").alias("critical"),
         F.count_if(F.col("severity") == "High").alias("high"),
         F.count_if(F.col("severity") == "Medium").alias("medium"),
         F.count_if(F.col("confidence") < 0.65).alias("low_confidence"),
         median_3("confidence").alias("median_confidence"),
-        F.count_distinct(F.when(ATTACK, F.col("mitre_id"))).alias("technique_count"),
+        F.count_distinct(F.when(is_attack(), F.col("mitre_id"))).alias("technique_count"),
     )
     ranked = leaders(attacks(enriched))
     top = ranked.groupBy().agg(

@@ -99,3 +99,28 @@ def export_json(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
         F.lit(export_time or _now()).cast("timestamp").alias("exported_at"), F.col("alert_count").cast("bigint"))
     manifest.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest")
     return records.select(*export.JSON_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+
+ALERT_SEVERITY_BREAKDOWN_SQL = """
+SELECT severity, count(*) AS alerts, row_number() OVER (ORDER BY count(*) DESC, severity)::INT AS rank
+FROM alert_history GROUP BY severity
+"""
+
+ALERT_HISTORY_THREAT_SCORE_SQL = """
+WITH c AS (SELECT run_id, count(*) AS alerts, count(*) FILTER (WHERE severity = 'Critical') AS critical,
+  count(*) FILTER (WHERE severity = 'High') AS high, count(*) FILTER (WHERE severity = 'Medium') AS medium,
+  count(*) FILTER (WHERE severity = 'Low') AS low FROM alert_history GROUP BY run_id),
+r AS (SELECT *, least(100.0, greatest(0.0, 100.0 * (critical + 0.55 * high + 0.20 * medium + 0.05 * low) / alerts)) AS raw FROM c)
+SELECT run_id, alerts, critical, high, medium, low, floor(raw * 10 + 0.5) / 10 AS score,
+  CASE WHEN raw >= 85 THEN 'DEFCON 1' WHEN raw >= 60 THEN 'DEFCON 2' WHEN raw >= 40 THEN 'DEFCON 3'
+       WHEN raw >= 20 THEN 'DEFCON 4' ELSE 'DEFCON 5' END AS level
+FROM r
+"""
+
+AUDIT_SUMMARY_SQL = """
+SELECT action_type, count(*) AS actions, count(DISTINCT operator_id) AS operators, min(ts_utc) AS first_ts,
+       max(ts_utc) AS last_ts
+FROM audit_actions GROUP BY ROLLUP (action_type)
+"""

@@ -228,3 +228,22 @@ def command_brief(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RU
 
 def incident_report_tables(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     return posture.incident_report_tables(enriched(spark, tables_dir, run_id), table(spark, tables_dir, "audit_actions"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+
+THRESHOLD_CLASSIFIER_SQL = """
+WITH f AS (SELECT DISTINCT ON (flow_id) flow_id,
+  CASE WHEN flow_packets_s IS NULL OR isnan(flow_packets_s) OR isinf(flow_packets_s) THEN 0 ELSE flow_packets_s END AS p,
+  CASE WHEN syn_flag_count IS NULL OR isnan(syn_flag_count) OR isinf(syn_flag_count) THEN 0 ELSE syn_flag_count END AS s
+  FROM flow_log)
+SELECT flow_id, CASE WHEN p > 100000 THEN 'DDoS' WHEN s > 100 THEN 'PortScan' WHEN p > 10000 THEN 'DoS'
+                     ELSE 'BENIGN' END AS rule_class
+FROM f
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, flow_id) run_id, flow_id, predicted_class FROM detector_scores)
+SELECT run_id, predicted_class, count(*) AS flows, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
+FROM s GROUP BY run_id, predicted_class
+"""
