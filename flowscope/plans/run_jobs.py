@@ -81,7 +81,7 @@ def rule_trace(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN)
 
 def why_edges(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     return rules.why_edges(advised(spark, tables_dir, run_id)).select(
-        "flow_id", "node_id", "parent_id", "kind", "depth", "rule_id", "is_leaf", "answer", "detail")
+        "flow_id", "node_id", "parent_id", "kind", "depth", "rule_id", "is_leaf", "answer")
 
 
 def certainty_factors(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -247,3 +247,196 @@ WITH s AS (SELECT DISTINCT ON (run_id, flow_id) run_id, flow_id, predicted_class
 SELECT run_id, predicted_class, count(*) AS flows, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
 FROM s GROUP BY run_id, predicted_class
 """
+
+SERVICE_NAME_SQL = """CASE WHEN {p} IS NULL THEN 'Unknown'
+  WHEN {p} = 20 THEN 'FTP-Data' WHEN {p} = 21 THEN 'FTP' WHEN {p} = 22 THEN 'SSH' WHEN {p} = 23 THEN 'Telnet'
+  WHEN {p} = 25 THEN 'SMTP' WHEN {p} = 53 THEN 'DNS' WHEN {p} = 67 THEN 'DHCP' WHEN {p} = 80 THEN 'HTTP'
+  WHEN {p} = 110 THEN 'POP3' WHEN {p} = 135 THEN 'RPC' WHEN {p} = 139 THEN 'NetBIOS' WHEN {p} = 143 THEN 'IMAP'
+  WHEN {p} = 161 THEN 'SNMP' WHEN {p} = 389 THEN 'LDAP' WHEN {p} = 443 THEN 'HTTPS' WHEN {p} = 445 THEN 'SMB'
+  WHEN {p} = 465 THEN 'SMTPS' WHEN {p} = 514 THEN 'Syslog' WHEN {p} = 587 THEN 'SMTP-Submission'
+  WHEN {p} = 636 THEN 'LDAPS' WHEN {p} = 993 THEN 'IMAPS' WHEN {p} = 995 THEN 'POP3S' WHEN {p} = 1433 THEN 'MSSQL'
+  WHEN {p} = 1521 THEN 'Oracle' WHEN {p} = 3306 THEN 'MySQL' WHEN {p} = 3389 THEN 'RDP'
+  WHEN {p} = 5432 THEN 'PostgreSQL' WHEN {p} = 5900 THEN 'VNC' WHEN {p} = 6379 THEN 'Redis'
+  WHEN {p} = 8080 THEN 'HTTP-Alt' WHEN {p} = 8443 THEN 'HTTPS-Alt' WHEN {p} = 9200 THEN 'Elasticsearch'
+  WHEN {p} = 27017 THEN 'MongoDB'
+  WHEN {p} BETWEEN 1024 AND 49151 THEN 'Registered (' || {p} || ')'
+  WHEN {p} BETWEEN 49152 AND 65535 THEN 'Ephemeral (' || {p} || ')'
+  ELSE 'Reserved (' || {p} || ')' END"""
+
+# Scored flows of the default run, their ranked advisories and the enriched view, as DuckDB CTEs.
+ENRICHED_FLOWS_SQL = """
+WITH s AS (SELECT DISTINCT ON (flow_id) flow_id, predicted_class, confidence FROM detector_scores
+           WHERE run_id = 'run-20260309-forest'),
+f AS (SELECT DISTINCT ON (flow_id) flow_id, sensor, ts, src_addr,
+        CASE WHEN isfinite(destination_port) THEN destination_port END AS destination_port,
+        CASE WHEN isfinite(flow_packets_s) THEN flow_packets_s END AS p FROM flow_log),
+j AS (SELECT s.*, f.sensor, f.ts, f.src_addr, f.destination_port, f.p FROM s LEFT JOIN f USING (flow_id)),
+fired AS (
+  SELECT flow_id, 1 AS n, 'R-DDoS-001' AS rule_id, 'Critical' AS severity, 4 AS rk, least(1.0, 0.6 + 0.4 * confidence) AS ac FROM j WHERE predicted_class = 'DDoS'
+  UNION ALL SELECT flow_id, 2, 'R-DoS-001', 'High', 3, least(1.0, 0.6 + 0.4 * confidence) FROM j WHERE predicted_class = 'DoS'
+  UNION ALL SELECT flow_id, 3, 'R-Scan-001', 'Medium', 2, least(1.0, 0.55 + 0.45 * confidence) FROM j WHERE predicted_class = 'PortScan'
+  UNION ALL SELECT flow_id, 4, 'R-BF-001', 'High', 3, least(1.0, 0.65 + 0.35 * confidence) FROM j WHERE predicted_class = 'BruteForce'
+  UNION ALL SELECT flow_id, 5, 'R-Bot-001', 'Critical', 4, least(1.0, 0.7 + 0.3 * confidence) FROM j WHERE predicted_class = 'Botnet'
+  UNION ALL SELECT flow_id, 6, 'R-Web-001', 'High', 3, least(1.0, 0.55 + 0.45 * confidence) FROM j WHERE predicted_class = 'WebAttack'
+  UNION ALL SELECT flow_id, 7, 'R-Inf-001', 'Critical', 4, least(1.0, 0.6 + 0.4 * confidence) FROM j WHERE predicted_class = 'Infiltration'
+  UNION ALL SELECT flow_id, 8, 'R-Benign-001', 'Informational', 0, confidence FROM j WHERE predicted_class = 'BENIGN'
+  UNION ALL SELECT flow_id, 9, 'R-Unsure-001', 'Medium', 2, 1 - confidence FROM j
+            WHERE predicted_class <> 'BENIGN' AND confidence > 0 AND confidence < 0.55
+  UNION ALL SELECT flow_id, 10, 'R-Rate-001', 'High', 3, 0.9 FROM j WHERE predicted_class <> 'BENIGN' AND p > 100000),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY flow_id ORDER BY rk DESC, ac DESC, n) AS position FROM fired),
+top AS (SELECT flow_id, rule_id AS top_rule_id, severity AS top_severity FROM ranked WHERE position = 1),
+parts AS (SELECT flow_id, regexp_extract(src_addr, '^(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})$', ['a', 'b', 'c', 'd']) AS x FROM j),
+addr AS (SELECT flow_id, CASE WHEN x.a <> '' AND x.a::INT <= 255 AND x.b::INT <= 255 AND x.c::INT <= 255 AND x.d::INT <= 255
+         THEN x.a::BIGINT * 16777216 + x.b::BIGINT * 65536 + x.c::BIGINT * 256 + x.d::BIGINT END AS addr_num FROM parts),
+loc AS (SELECT addr.flow_id, addr.addr_num, o.country, o.iso, o.lat, o.lon, o.asn FROM addr
+        LEFT JOIN origin_ranges o ON addr.addr_num BETWEEN o.lo AND o.hi),
+enriched AS (
+  SELECT j.flow_id, j.predicted_class, floor(j.confidence * 1000 + 0.5) / 1000 AS confidence, j.confidence AS confidence_raw,
+    coalesce(top.top_severity, 'Informational') AS severity, top.top_rule_id,
+    CASE j.predicted_class WHEN 'PortScan' THEN 'T1046' WHEN 'BruteForce' THEN 'T1110' WHEN 'WebAttack' THEN 'T1190'
+      WHEN 'Infiltration' THEN 'T1078' WHEN 'Botnet' THEN 'T1071' WHEN 'DDoS' THEN 'T1498' WHEN 'DoS' THEN 'T1499' ELSE '—' END AS mitre_id,
+    CASE j.predicted_class WHEN 'PortScan' THEN 'Discovery' WHEN 'BruteForce' THEN 'Credential Access'
+      WHEN 'WebAttack' THEN 'Initial Access' WHEN 'Infiltration' THEN 'Lateral Movement' WHEN 'Botnet' THEN 'Command and Control'
+      WHEN 'DDoS' THEN 'Impact' WHEN 'DoS' THEN 'Impact' ELSE '—' END AS tactic,
+    CASE j.predicted_class WHEN 'PortScan' THEN 'Reconnaissance' WHEN 'BruteForce' THEN 'Delivery'
+      WHEN 'WebAttack' THEN 'Exploitation' WHEN 'Infiltration' THEN 'Installation' WHEN 'Botnet' THEN 'Command & Control'
+      WHEN 'DDoS' THEN 'Actions on Objectives' WHEN 'DoS' THEN 'Actions on Objectives' ELSE '—' END AS kill_chain_stage,
+    CASE WHEN j.predicted_class = 'BENIGN' THEN 'Internal'
+         WHEN loc.addr_num BETWEEN 167772160 AND 184549375 THEN 'Internal' ELSE coalesce(loc.country, 'Unknown') END AS country,
+    CASE WHEN j.predicted_class = 'BENIGN' OR loc.addr_num BETWEEN 167772160 AND 184549375 THEN NULL ELSE loc.iso END AS iso,
+    CASE WHEN j.predicted_class = 'BENIGN' OR loc.addr_num BETWEEN 167772160 AND 184549375 THEN NULL ELSE loc.lat END AS lat,
+    CASE WHEN j.predicted_class = 'BENIGN' OR loc.addr_num BETWEEN 167772160 AND 184549375 THEN NULL ELSE loc.lon END AS lon,
+    CASE WHEN j.predicted_class = 'BENIGN' OR loc.addr_num BETWEEN 167772160 AND 184549375 THEN NULL ELSE loc.asn END AS asn,
+    coalesce(trunc(j.destination_port)::BIGINT, 0) AS dest_port,
+    """ + SERVICE_NAME_SQL.format(p="trunc(j.destination_port)::BIGINT") + """ AS service,
+    j.sensor, j.ts
+  FROM j LEFT JOIN top USING (flow_id) LEFT JOIN loc USING (flow_id)),
+attacks AS (SELECT * FROM enriched WHERE predicted_class <> 'BENIGN')
+"""
+
+ADVISORIES_SQL = ENRICHED_FLOWS_SQL + """
+SELECT flow_id, position::INT AS position, rule_id, severity, ac AS advisory_confidence FROM ranked
+"""
+
+BATCH_TRIAGE_SQL = ENRICHED_FLOWS_SQL + """
+SELECT flow_id, predicted_class, confidence, severity, top_rule_id, mitre_id, tactic, kill_chain_stage, country, iso, lat,
+       lon, asn, dest_port, service FROM enriched
+"""
+
+SEVERITY_COUNTS_SQL = ENRICHED_FLOWS_SQL + """
+SELECT severity, count(*) AS flows FROM enriched WHERE severity <> 'Informational' GROUP BY severity
+"""
+
+THREAT_SCORE_SQL = ENRICHED_FLOWS_SQL + """
+, c AS (SELECT count(*) FILTER (WHERE severity = 'Critical') AS critical, count(*) FILTER (WHERE severity = 'High') AS high,
+       count(*) FILTER (WHERE severity = 'Medium') AS medium, count(*) FILTER (WHERE severity = 'Low') AS low,
+       count(*) AS total FROM enriched),
+r AS (SELECT *, CASE WHEN critical + high + medium + low = 0 THEN 0.0 ELSE
+        least(100.0, greatest(0.0, 100.0 * (critical + 0.55 * high + 0.20 * medium + 0.05 * low) / total)) END AS raw FROM c)
+SELECT critical, high, medium, low, total, floor(raw * 10 + 0.5) / 10 AS score,
+  CASE WHEN raw >= 85 THEN 'DEFCON 1' WHEN raw >= 60 THEN 'DEFCON 2' WHEN raw >= 40 THEN 'DEFCON 3'
+       WHEN raw >= 20 THEN 'DEFCON 4' ELSE 'DEFCON 5' END AS level FROM r
+"""
+
+SENSOR_DAILY_POSTURE_SQL = ENRICHED_FLOWS_SQL + """
+, c AS (SELECT sensor, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS flows,
+       count(*) FILTER (WHERE predicted_class <> 'BENIGN') AS attacks,
+       count(*) FILTER (WHERE severity = 'Critical') AS critical, count(*) FILTER (WHERE severity = 'High') AS high,
+       count(*) FILTER (WHERE severity = 'Medium') AS medium, count(*) FILTER (WHERE severity = 'Low') AS low
+       FROM enriched WHERE sensor IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, least(100.0, greatest(0.0, 100.0 * (critical + 0.55 * high + 0.20 * medium + 0.05 * low) / flows)) AS raw FROM c)
+SELECT sensor, day, flows, attacks, critical, high, medium, low, floor(raw * 10 + 0.5) / 10 AS score,
+  CASE WHEN raw >= 85 THEN 'DEFCON 1' WHEN raw >= 60 THEN 'DEFCON 2' WHEN raw >= 40 THEN 'DEFCON 3'
+       WHEN raw >= 20 THEN 'DEFCON 4' ELSE 'DEFCON 5' END AS level FROM r
+"""
+
+KILL_CHAIN_FUNNEL_SQL = ENRICHED_FLOWS_SQL + """
+, c AS (SELECT CASE kill_chain_stage WHEN 'Reconnaissance' THEN 1 WHEN 'Weaponization' THEN 2 WHEN 'Delivery' THEN 3
+          WHEN 'Exploitation' THEN 4 WHEN 'Installation' THEN 5 WHEN 'Command & Control' THEN 6
+          WHEN 'Actions on Objectives' THEN 7 END AS stage_number, kill_chain_stage AS stage, count(*) AS attacks
+        FROM attacks GROUP BY kill_chain_stage),
+t AS (SELECT sum(attacks) FILTER (WHERE stage_number <= 3) AS early, sum(attacks) FILTER (WHERE stage_number >= 4) AS late FROM c)
+SELECT stage_number::INT AS stage_number, stage, attacks,
+  CASE WHEN coalesce(late, 0) > 2 * coalesce(early, 0) THEN 'late' WHEN coalesce(early, 0) > 2 * coalesce(late, 0) THEN 'early'
+       ELSE 'mixed' END AS verdict
+FROM c, t
+"""
+
+ORIGIN_ROLLUP_SQL = ENRICHED_FLOWS_SQL + """
+, c AS (SELECT country, count(*) AS attacks, count(DISTINCT (iso, lat, lon)) AS locs, any_value((iso, lat, lon)) AS loc,
+        bool_and(iso IS NULL AND lat IS NULL AND lon IS NULL) AS all_null
+        FROM attacks GROUP BY country)
+SELECT country, CASE WHEN locs = 1 OR all_null THEN loc[1] END AS iso, CASE WHEN locs = 1 OR all_null THEN loc[2] END AS lat,
+  CASE WHEN locs = 1 OR all_null THEN loc[3] END AS lon, attacks,
+  row_number() OVER (ORDER BY attacks DESC, country)::INT AS rank, row_number() OVER (ORDER BY attacks DESC, country) <= 10 AS top10
+FROM c
+"""
+
+TECHNIQUE_INVENTORY_SQL = ENRICHED_FLOWS_SQL + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, predicted_class)::INT AS rank, mitre_id, tactic, predicted_class,
+       count(*) AS hits FROM attacks GROUP BY predicted_class, mitre_id, tactic
+"""
+
+EVENT_FEED_SQL = ENRICHED_FLOWS_SQL + """
+SELECT row_number() OVER (ORDER BY CASE severity WHEN 'Critical' THEN 4 WHEN 'High' THEN 3 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 1 ELSE 0 END DESC,
+         confidence DESC, flow_id)::INT AS rank, 'FLOW ' || lpad(flow_id::VARCHAR, greatest(6, length(flow_id::VARCHAR))::INT, '0') AS tag,
+       flow_id, severity, predicted_class, confidence
+FROM enriched WHERE severity <> 'Informational'
+ORDER BY rank LIMIT 500
+"""
+
+INCIDENT_QUEUE_SQL = ENRICHED_FLOWS_SQL + """
+, e AS (SELECT * FROM attacks WHERE severity IN ('Critical', 'High', 'Medium') AND confidence >= 0)
+SELECT row_number() OVER (ORDER BY CASE severity WHEN 'Critical' THEN 4 WHEN 'High' THEN 3 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 1 ELSE 0 END DESC,
+         confidence DESC, flow_id)::INT AS rank, 'INC-' || lpad(flow_id::VARCHAR, greatest(5, length(flow_id::VARCHAR))::INT, '0') AS incident,
+       flow_id, predicted_class, severity, confidence,
+       CASE WHEN severity = 'Critical' OR (severity = 'High' AND confidence >= 0.85) THEN 'P1'
+            WHEN severity = 'High' OR (severity = 'Medium' AND confidence >= 0.80) THEN 'P2'
+            WHEN severity = 'Medium' OR predicted_class <> 'BENIGN' THEN 'P3' ELSE 'P4' END AS priority,
+       CASE WHEN severity IN ('Critical', 'High') THEN 'Triage now' WHEN severity = 'Medium' THEN 'Review' ELSE 'Monitor' END AS status
+FROM e ORDER BY rank LIMIT 100
+"""
+
+CAMPAIGN_TIMELINE_SQL = ENRICHED_FLOWS_SQL + """
+, a AS (SELECT flow_id, ts, epoch_us(ts) AS x, severity, kill_chain_stage, predicted_class FROM attacks WHERE ts IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, greatest(1, least(8, count(*))) AS nb FROM a),
+binned AS (SELECT a.*, CASE WHEN hi = lo THEN 1 ELSE greatest(1, ceil((x - lo) * nb / (hi - lo)))::INT END AS bin FROM a, b),
+st AS (SELECT bin, kill_chain_stage AS v, count(*) AS c, min(x) AS fx, min_by(flow_id, (x, flow_id)) AS ff FROM binned GROUP BY ALL),
+cl AS (SELECT bin, predicted_class AS v, count(*) AS c, min(x) AS fx, min_by(flow_id, (x, flow_id)) AS ff FROM binned GROUP BY ALL),
+ts_ AS (SELECT bin, arg_max(v, (c, -fx, -ff)) AS top_stage FROM st GROUP BY bin),
+tc AS (SELECT bin, arg_max(v, (c, -fx, -ff)) AS top_class FROM cl GROUP BY bin)
+SELECT bin, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events, count(*) FILTER (WHERE severity = 'Critical') AS critical,
+       count(*) FILTER (WHERE severity = 'High') AS high, any_value(top_stage) AS top_stage, any_value(top_class) AS top_class
+FROM binned JOIN ts_ USING (bin) JOIN tc USING (bin) GROUP BY bin
+"""
+
+ATTACK_SURFACE_SQL = ENRICHED_FLOWS_SQL + """
+, pc AS (SELECT service, dest_port, predicted_class, count(*) AS c,
+         count(*) FILTER (WHERE severity IN ('Critical', 'High')) AS ch FROM attacks GROUP BY ALL),
+g AS (SELECT service, dest_port, sum(c) AS events, sum(ch) AS critical_high,
+      list(predicted_class ORDER BY c DESC, predicted_class)[1:3] AS top_classes FROM pc GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY critical_high DESC, events DESC, service, dest_port)::INT AS rank, service, dest_port,
+       events::BIGINT AS events, critical_high::BIGINT AS critical_high, top_classes
+FROM g ORDER BY rank LIMIT 12
+"""
+
+CASE_BOARD_SQL = ENRICHED_FLOWS_SQL + """
+, g AS (SELECT predicted_class, service, mitre_id, count(*) AS events, count(*) FILTER (WHERE severity = 'Critical') AS critical,
+        count(*) FILTER (WHERE severity = 'High') AS high, count(*) FILTER (WHERE severity = 'Medium') AS medium,
+        floor(quantile_cont(confidence, 0.5) * 1000 + 0.5) / 1000 AS median_confidence,
+        min(ts) AS first_ts, max(ts) AS last_ts, min(flow_id) AS min_id FROM attacks GROUP BY ALL),
+cc AS (SELECT predicted_class, service, mitre_id, country, count(*) AS c FROM attacks GROUP BY ALL),
+tcn AS (SELECT predicted_class, service, mitre_id, list(country ORDER BY c DESC, country)[1:3] AS top_countries FROM cc GROUP BY ALL),
+sc AS (SELECT predicted_class, service, mitre_id, kill_chain_stage, count(*) AS c FROM attacks GROUP BY ALL),
+tst AS (SELECT predicted_class, service, mitre_id, list(kill_chain_stage ORDER BY c DESC, kill_chain_stage)[1:2] AS top_stages FROM sc GROUP BY ALL),
+p AS (SELECT g.*, CASE WHEN critical > 0 OR (high > 0 AND events >= 50) THEN 'P1'
+                      WHEN high > 0 OR (medium > 0 AND median_confidence >= 0.85) THEN 'P2'
+                      WHEN medium > 0 OR events >= 25 THEN 'P3' ELSE 'P4' END AS priority FROM g)
+SELECT 'CASE-' || lpad((row_number() OVER (ORDER BY first_ts NULLS LAST, min_id))::VARCHAR, 3, '0') || '-' || upper(substr(predicted_class, 1, 3)) AS case_id,
+  priority, CASE priority WHEN 'P1' THEN 'Containment' WHEN 'P2' THEN 'Investigation' WHEN 'P3' THEN 'Watchlist' ELSE 'Monitor' END AS status,
+  predicted_class, service, mitre_id, events, critical, high, median_confidence, first_ts, last_ts, top_countries, top_stages,
+  CASE predicted_class WHEN 'PortScan' THEN 'vulnerability management' WHEN 'BruteForce' THEN 'identity'
+    WHEN 'WebAttack' THEN 'application security' WHEN 'Infiltration' THEN 'data-loss response' WHEN 'Botnet' THEN 'incident response'
+    WHEN 'DDoS' THEN 'network edge' WHEN 'DoS' THEN 'network platform' END AS owner
+FROM p JOIN tcn USING (predicted_class, service, mitre_id) JOIN tst USING (predicted_class, service, mitre_id)
+"""
