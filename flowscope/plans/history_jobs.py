@@ -124,3 +124,11 @@ SELECT action_type, count(*) AS actions, count(DISTINCT operator_id) AS operator
        max(ts_utc) AS last_ts
 FROM audit_actions GROUP BY ROLLUP (action_type)
 """
+
+RECENT_ALERTS_SQL = """
+SELECT row_number() OVER (ORDER BY ts_utc DESC, id DESC)::INT AS rank, * FROM alert_history ORDER BY rank LIMIT 100
+"""
+
+AUDIT_RECENT_SQL = """
+SELECT row_number() OVER (ORDER BY ts_utc DESC, id DESC)::INT AS rank, * FROM audit_actions ORDER BY rank LIMIT 100
+"""

@@ -440,3 +440,77 @@ SELECT 'CASE-' || lpad((row_number() OVER (ORDER BY first_ts NULLS LAST, min_id)
     WHEN 'DDoS' THEN 'network edge' WHEN 'DoS' THEN 'network platform' END AS owner
 FROM p JOIN tcn USING (predicted_class, service, mitre_id) JOIN tst USING (predicted_class, service, mitre_id)
 """
+
+TOP_ADVISORY_SQL = ENRICHED_FLOWS_SQL + """
+, agg AS (SELECT flow_id, list(rule_id ORDER BY position) AS rule_ids, max(ac) AS max_advisory_confidence,
+          count(*)::INT AS advisory_count FROM ranked GROUP BY flow_id)
+SELECT j.flow_id, top.top_rule_id, coalesce(top.top_severity, 'Informational') AS top_severity,
+  coalesce(agg.advisory_count, 0) AS advisory_count, coalesce(agg.rule_ids, []::VARCHAR[]) AS rule_ids,
+  agg.max_advisory_confidence
+FROM j LEFT JOIN top USING (flow_id) LEFT JOIN agg USING (flow_id)
+"""
+
+RULE_COVERAGE_SQL = ENRICHED_FLOWS_SQL + """
+, r(rule_number, rule_id, class, severity) AS (VALUES (1, 'R-DDoS-001', 'DDoS', 'Critical'), (2, 'R-DoS-001', 'DoS', 'High'),
+   (3, 'R-Scan-001', 'PortScan', 'Medium'), (4, 'R-BF-001', 'BruteForce', 'High'), (5, 'R-Bot-001', 'Botnet', 'Critical'),
+   (6, 'R-Web-001', 'WebAttack', 'High'), (7, 'R-Inf-001', 'Infiltration', 'Critical'),
+   (8, 'R-Benign-001', 'BENIGN', 'Informational'), (9, 'R-Unsure-001', NULL, 'Medium'), (10, 'R-Rate-001', NULL, 'High')),
+h AS (SELECT rule_id, count(*) AS hits, min(flow_id) AS first_flow_id, arg_min(position, flow_id)::INT AS first_position
+      FROM ranked GROUP BY rule_id)
+SELECT r.rule_number::INT AS rule_number, r.rule_id, r.class, r.severity, coalesce(h.hits, 0) AS hits, h.first_flow_id,
+       h.first_position FROM r LEFT JOIN h USING (rule_id)
+"""
+
+BATCH_SUMMARY_SQL = ENRICHED_FLOWS_SQL + """
+SELECT count(*) AS flows, count(*) FILTER (WHERE predicted_class <> 'BENIGN') AS attacks,
+  coalesce(count(*) FILTER (WHERE predicted_class <> 'BENIGN') / nullif(count(*), 0), 0) AS attack_ratio,
+  CASE max(CASE severity WHEN 'Critical' THEN 4 WHEN 'High' THEN 3 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 1 ELSE 0 END)
+    WHEN 4 THEN 'Critical' WHEN 3 THEN 'High' WHEN 2 THEN 'Medium' WHEN 1 THEN 'Low' ELSE 'Informational' END AS max_severity,
+  (SELECT count(*) FROM ranked) AS advisories_fired
+FROM enriched
+"""
+
+TACTIC_CLASS_MATRIX_SQL = ENRICHED_FLOWS_SQL + """
+SELECT tactic, count(*) FILTER (WHERE predicted_class = 'Botnet') AS Botnet,
+  count(*) FILTER (WHERE predicted_class = 'BruteForce') AS BruteForce, count(*) FILTER (WHERE predicted_class = 'DDoS') AS DDoS,
+  count(*) FILTER (WHERE predicted_class = 'DoS') AS DoS, count(*) FILTER (WHERE predicted_class = 'Infiltration') AS Infiltration,
+  count(*) FILTER (WHERE predicted_class = 'PortScan') AS PortScan, count(*) FILTER (WHERE predicted_class = 'WebAttack') AS WebAttack,
+  count(*) AS total
+FROM attacks GROUP BY tactic
+"""
+
+EVIDENCE_FILTER_SQL = ENRICHED_FLOWS_SQL + """
+SELECT flow_id, predicted_class, confidence, severity, service, country FROM attacks
+WHERE severity IN ('Critical', 'High', 'Medium') AND confidence >= 0
+"""
+
+REMEDIATION_PLAN_SQL = ENRICHED_FLOWS_SQL + """
+, c AS (SELECT DISTINCT predicted_class FROM s WHERE predicted_class <> 'BENIGN'),
+p AS (SELECT predicted_class, CASE predicted_class WHEN 'PortScan' THEN 'P3' WHEN 'BruteForce' THEN 'P2' WHEN 'WebAttack' THEN 'P2'
+        ELSE 'P1' END AS priority,
+      CASE predicted_class WHEN 'PortScan' THEN 'vulnerability management' WHEN 'BruteForce' THEN 'identity'
+        WHEN 'WebAttack' THEN 'application security' WHEN 'Infiltration' THEN 'data-loss response'
+        WHEN 'Botnet' THEN 'incident response' WHEN 'DDoS' THEN 'network edge' WHEN 'DoS' THEN 'network platform' END AS owner FROM c)
+SELECT row_number() OVER (ORDER BY priority, predicted_class)::INT AS position, predicted_class, priority, owner FROM p
+"""
+
+CONTROL_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT predicted_class AS cls FROM detector_scores
+           WHERE run_id = 'run-20260309-forest' AND predicted_class <> 'BENIGN'),
+e AS (SELECT control_id, framework, unnest(list_distinct(classes)) AS cls FROM control_catalog),
+g AS (SELECT control_id, framework, count(*) AS app, count(d.cls) AS det,
+        list_sort(list(d.cls) FILTER (WHERE d.cls IS NOT NULL)) AS evidence FROM e LEFT JOIN d USING (cls) GROUP BY ALL)
+SELECT c.control_id, c.framework, coalesce(app, 0)::INT AS applicable_classes, coalesce(det, 0)::INT AS detected_classes,
+  floor(100.0 * coalesce(det, 0) / greatest(coalesce(app, 0), 1) * 10 + 0.5) / 10 AS coverage_pct,
+  CASE WHEN coalesce(det, 0) > 0 THEN 'Active' ELSE 'Not exercised' END AS status, coalesce(evidence, []::VARCHAR[]) AS evidence
+FROM control_catalog c LEFT JOIN g USING (control_id, framework)
+"""
+
+COMPLIANCE_POSTURE_SQL = """
+WITH cov AS (""" + CONTROL_COVERAGE_SQL.strip() + """)
+SELECT framework, floor(avg(coverage_pct) * 10 + 0.5) / 10 AS avg_coverage,
+  count(*) FILTER (WHERE status = 'Active')::INT AS active_controls, count(*)::INT AS total_controls,
+  CASE WHEN avg(coverage_pct) >= 75 THEN 'Strong' WHEN avg(coverage_pct) >= 50 THEN 'Moderate'
+       WHEN avg(coverage_pct) >= 25 THEN 'Limited' ELSE 'Insufficient' END AS rating
+FROM cov GROUP BY framework
+"""

@@ -70,3 +70,12 @@ def scenario_analysis(spark: SparkSession, tables_dir: str, n: int = 1000, prese
         F.count_if(scored & (F.col("predicted_class") != F.lit(BENIGN))).cast("bigint").alias("detected"),
         F.count_if(scored & (F.col("predicted_class") == F.col("family"))).cast("bigint").alias("correct"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+
+HEAD_SAMPLE_SQL = """
+WITH f AS (SELECT DISTINCT ON (flow_id) flow_id, received_at FROM flow_log)
+SELECT row_number() OVER (ORDER BY received_at, flow_id)::INT AS position, flow_id, received_at FROM f
+ORDER BY position LIMIT 1000
+"""
