@@ -336,3 +336,38 @@ def score_connections(spark: SparkSession, tables_dir: str, split: str | None =
     out_dir = out_dir or work_dir(spark, "scored-connections")
     scored.write.mode("overwrite").parquet(f"{out_dir}/scored_connections")
     return spark.read.parquet(f"{out_dir}/scored_connections")
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+
+_FEATURE_LIST_SQL = ", ".join(FEATURES)
+_LABELLED_LONG_SQL = """
+WITH f AS (SELECT DISTINCT ON (flow_id) * FROM flow_log WHERE raw_label IS NOT NULL),
+l AS (SELECT feature, v FROM (SELECT """ + _FEATURE_LIST_SQL + """ FROM f)
+      UNPIVOT INCLUDE NULLS (v FOR feature IN (""" + _FEATURE_LIST_SQL + """))),
+c AS (SELECT feature, CASE WHEN isfinite(v) THEN v END AS v FROM l)
+"""
+
+FEATURE_MEDIANS_SQL = _LABELLED_LONG_SQL + """
+SELECT feature, count(v) AS non_missing, count(*) - count(v) AS missing, quantile_cont(v, 0.5) AS median FROM c GROUP BY feature
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH f AS (SELECT DISTINCT ON (flow_id) lower(trim(raw_label)) AS x FROM flow_log WHERE raw_label IS NOT NULL),
+g AS (SELECT CASE WHEN starts_with(x, 'web attack') THEN 'WebAttack' WHEN contains(x, 'ddos') THEN 'DDoS'
+       WHEN contains(x, 'dos') THEN 'DoS' WHEN contains(x, 'scan') THEN 'PortScan'
+       WHEN contains(x, 'patator') OR contains(x, 'brute') THEN 'BruteForce' WHEN contains(x, 'bot') THEN 'Botnet'
+       WHEN contains(x, 'infiltrat') THEN 'Infiltration' WHEN contains(x, 'heartbleed') THEN 'DoS'
+       ELSE 'BENIGN' END AS family, count(*) AS rows FROM f GROUP BY family)
+SELECT family, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM g
+"""
+
+CONNECTION_CATEGORY_INDEX_SQL = """
+WITH l AS (SELECT split, 'protocol_type' AS column_name, protocol_type AS value FROM connection_records
+           UNION ALL SELECT split, 'service', service FROM connection_records
+           UNION ALL SELECT split, 'flag', flag FROM connection_records),
+g AS (SELECT column_name, value, count(*) AS rows, count(*) FILTER (WHERE split = 'train') AS tr FROM l WHERE value IS NOT NULL GROUP BY ALL),
+k AS (SELECT column_name, value, (dense_rank() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code
+      FROM g WHERE tr > 0)
+SELECT g.column_name, g.value, g.tr > 0 AS in_train, coalesce(k.code, 0) AS code, g.rows FROM g LEFT JOIN k USING (column_name, value)
+"""
