@@ -14,6 +14,7 @@ from flowscope.functions.labels import (
 )
 from flowscope.functions.network import port_number, port_service
 from flowscope.functions.numeric import finite, round_half_up
+from flowscope.operators.flows import copies_once
 
 
 def label_family_profile(flow_log: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def constant_column_report(flow_log: DataFrame, features: list[str] | None = Non
 
 def label_profile(flow_log: DataFrame) -> DataFrame:
     """Flows per sensor and family, plus all-sensor totals per family (sensor null)."""
-    flows = flow_log.select("flow_id", "sensor", "raw_label").dropDuplicates(["flow_id"])
+    flows = copies_once(flow_log.select("flow_id", "sensor", "raw_label"), ["flow_id"])
     fam = F.when(F.col("raw_label").isNotNull(), label_family("raw_label"))
     counted = flows.select("sensor", fam.alias("family")).rollup("family", "sensor").agg(
         F.count(F.lit(1)).alias("flows"), F.grouping("family").alias("gf"), F.grouping("sensor").alias("gs")

@@ -14,12 +14,13 @@ from flowscope.functions.labels import label_family
 from flowscope.operators.flows import clean_features
 from flowscope.operators.quantiles import exact_quantiles
 from flowscope.operators.sampling import hash_key, key_rank
+from flowscope.operators.flows import copies_once
 
 
 def labelled_flows(flow_log: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Distinct labelled flows with their family and cleaned features (NaN and infinities null)."""
     feats = features or FEATURES
-    rows = flow_log.select("flow_id", "raw_label", *feats).dropDuplicates(["flow_id"]).filter(
+    rows = copies_once(flow_log.select("flow_id", "raw_label", *feats), ["flow_id"]).filter(
         F.col("raw_label").isNotNull())
     return clean_features(rows.select("flow_id", label_family("raw_label").alias("family"), *feats), feats)
 

@@ -16,9 +16,20 @@ from flowscope.functions.numeric import finite
 FLOW_CONTEXT = ["sensor", "source_file", "ts", "received_at", "src_addr", "src_port", "dst_addr", "protocol"]
 
 
+def copies_once(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeated rows of a table whose rows sharing ``keys`` are exact copies.
+
+    One shuffle hash-partitions the rows by the key; ``distinct`` then runs as a
+    hash aggregate inside each partition (no sort, no second shuffle), and the
+    result stays partitioned by the key, so a following join or aggregate on it
+    reuses that partitioning.
+    """
+    return df.repartition(*keys).distinct()
+
+
 def distinct_flows(flow_log: DataFrame) -> DataFrame:
     """One row per flow_id. Rows sharing a flow_id are exact copies, so any copy serves."""
-    return flow_log.dropDuplicates(["flow_id"])
+    return copies_once(flow_log, ["flow_id"])
 
 
 def clean_features(df: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -32,7 +43,7 @@ def run_scores(detector_scores: DataFrame, run_id: str = DEFAULT_RUN) -> DataFra
     return (
         detector_scores.filter(F.col("run_id") == F.lit(run_id))
         .select("flow_id", "predicted_class", "confidence", "probabilities", "model_name", "scored_at")
-        .dropDuplicates(["flow_id"])
+        .transform(lambda df: copies_once(df, ["flow_id"]))
     )
 
 

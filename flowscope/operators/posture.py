@@ -15,6 +15,7 @@ from flowscope.functions.numeric import ratio_or_zero, round_half_up
 from flowscope.functions.severity import defcon_level, severity_of_rank, severity_rank, threat_raw, threat_score
 from flowscope.operators.enrich import class_context, stage_number
 from flowscope.plans.sizing import attach_row
+from flowscope.operators.flows import copies_once
 
 def is_attack() -> F.Column:
     """True for flows whose predicted class is not BENIGN."""
@@ -50,8 +51,7 @@ def batch_summary(enriched: DataFrame) -> DataFrame:
 def class_distribution(scores: DataFrame) -> DataFrame:
     """Count and share of flows per predicted class, per run (distinct run and flow)."""
     counts = (
-        scores.select("run_id", "flow_id", "predicted_class")
-        .dropDuplicates(["run_id", "flow_id"])
+        copies_once(scores.select("run_id", "flow_id", "predicted_class"), ["run_id", "flow_id"])
         .groupBy("run_id", "predicted_class")
         .agg(F.count(F.lit(1)).alias("flows"))
     )

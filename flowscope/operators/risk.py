@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowscope.functions.numeric import round_half_up
 from flowscope.functions.severity import severity_rank
 from flowscope.operators.quantiles import exact_quantiles
+from flowscope.operators.flows import copies_once
 
 LOW_CONFIDENCE, HIGH_ENTROPY, NEAR_TIE = 0.65, 0.45, 0.20
 
@@ -53,7 +54,7 @@ def flow_uncertainty(run_scores: DataFrame, rounded: bool = True) -> DataFrame:
 
 def model_risk_summary(scores: DataFrame, low_confidence_limit: int = 50) -> DataFrame:
     """One row per run: confidence median and 10th percentile, flag counts, review rate, status."""
-    distinct = scores.select("run_id", "flow_id", "confidence", "probabilities").dropDuplicates(["run_id", "flow_id"])
+    distinct = copies_once(scores.select("run_id", "flow_id", "confidence", "probabilities"), ["run_id", "flow_id"])
     u = uncertainty_columns()
     flagged = distinct.select("run_id", "confidence", u["entropy"].alias("e"), u["margin"].alias("m"))
     counts = flagged.groupBy("run_id").agg(
@@ -82,7 +83,7 @@ def approx_confidence_quantiles(scores: DataFrame, accuracy: int = 10000) -> Dat
     ``percentile_approx`` with accuracy A has a rank error of at most 1/A of the
     group's rows; the default 10,000 keeps it well inside 1%.
     """
-    s = scores.select("run_id", "flow_id", "predicted_class", "confidence").dropDuplicates(["run_id", "flow_id"])
+    s = copies_once(scores.select("run_id", "flow_id", "predicted_class", "confidence"), ["run_id", "flow_id"])
     agg = s.groupBy("run_id", "predicted_class").agg(
         F.count(F.lit(1)).alias("flows"),
         F.percentile_approx("confidence", [0.1, 0.5, 0.9], accuracy).alias("q"),

@@ -19,6 +19,7 @@ from flowscope.operators import compliance, history, posture, rules, triage
 from flowscope.operators.enrich import ENRICHED_COLUMNS, enrich_flows
 from flowscope.operators.flows import run_scores, scored_flows
 from flowscope.session import table, work_dir
+from flowscope.operators.flows import copies_once
 
 
 def scored(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -98,7 +99,7 @@ def user_rule_matches(spark: SparkSession, tables_dir: str, run_id: str = DEFAUL
 
 def threshold_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows = table(spark, tables_dir, "flow_log").select("flow_id", "flow_packets_s", "syn_flag_count")
-    return flows.dropDuplicates(["flow_id"]).select(
+    return copies_once(flows, ["flow_id"]).select(
         "flow_id", rules.threshold_class(F.col("flow_packets_s"), F.col("syn_flag_count")).alias("rule_class"))
 
 

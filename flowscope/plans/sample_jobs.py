@@ -10,10 +10,11 @@ from flowscope.functions.labels import label_family
 from flowscope.operators import sampling
 from flowscope.operators.flows import run_scores
 from flowscope.session import reliable_checkpoint, table
+from flowscope.operators.flows import copies_once
 
 
 def _distinct_flows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return table(spark, tables_dir, "flow_log").select("flow_id", *cols).dropDuplicates(["flow_id"])
+    return copies_once(table(spark, tables_dir, "flow_log").select("flow_id", *cols), ["flow_id"])
 
 
 def _labelled(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
