@@ -122,3 +122,47 @@ def test_csv_lines_with_odd_rows(spark):
     assert got[2]["flow_bytes_s"] == 1.5 and got[4]["flow_bytes_s"] is None
     assert got[4]["label"] == "WebAttack" and got[6]["raw_label"] is None and got[6]["label"] == "BENIGN"
     assert got[7]["destination_port"] == 53.0 and got[7]["flow_bytes_s"] is None
+
+
+def test_connection_csv_round_trip(spark, tmp_path, sf001):
+    from flowscope.plans.table_jobs import typed_connections
+    from flowscope.sources.connections import read_connection_csv
+
+    records = typed_connections(spark.read.parquet(f"{sf001}/connection_records.parquet"))
+    fields = records.drop("record_id", "split")
+    path = str(tmp_path / "kdd")
+    fields.write.option("header", False).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
+    back = read_connection_csv(spark, path)
+    assert back.columns == fields.columns
+    assert back.exceptAll(fields).count() == 0 and fields.exceptAll(back).count() == 0
+
+
+def test_union_common_columns(spark):
+    from flowscope.sources.flow_csv import union_common_columns
+
+    a = spark.createDataFrame([(1, 2.0, "x")], "flow_duration long, flow_bytes_s double, raw_label string")
+    b = spark.createDataFrame([("y", 3.0)], "raw_label string, flow_bytes_s double")
+    out = union_common_columns([a, b])
+    assert out.columns == ["flow_bytes_s", "raw_label"]
+    assert sorted(out.collect()) == sorted([(2.0, "x"), (3.0, "y")])
+
+
+def test_detector_reload_and_probabilities(spark, tmp_path, data_root):
+    from flowscope.operators.models import Detector
+    from flowscope.plans.model_jobs import train_flow_model
+
+    flow_log = spark.read.parquet(f"{data_root}/sf0.001/flow_log.parquet")
+    out = str(tmp_path / "model")
+    race = train_flow_model(spark, flow_log, out, forest_trees=10, forest_depth=8, boost_rounds=3, logistic_iter=30)
+    rows = race.collect()
+    assert sum(r["winner"] for r in rows) == 1
+    assert all(0 <= r["macro_f1"] <= 1 and 0 <= r["accuracy"] <= 1 for r in rows)
+    det = Detector.load(spark, out)
+    flows = flow_log.dropDuplicates(["flow_id"])
+    first = det.score(flows, keep=["flow_id"]).select("flow_id", "predicted_class", "probabilities")
+    again = Detector.load(spark, out).score(flows.repartition(7), keep=["flow_id"]).select(
+        "flow_id", "predicted_class", "probabilities")
+    assert first.exceptAll(again).count() == 0
+    sums = first.select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
+    assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
