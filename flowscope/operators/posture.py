@@ -15,6 +15,7 @@ from flowscope.functions.numeric import ratio_or_zero, round_half_up
 from flowscope.functions.severity import defcon_level, severity_of_rank, severity_rank, threat_raw, threat_score
 from flowscope.operators.enrich import class_context, stage_number
 from flowscope.plans.sizing import attach_row
+from flowscope.session import reliable_checkpoint
 from flowscope.operators.flows import copies_once
 
 def is_attack() -> F.Column:
@@ -173,8 +174,10 @@ def origin_rollup(enriched: DataFrame) -> DataFrame:
 
 def attack_paths(enriched: DataFrame, top_n: int = 8) -> DataFrame:
     """Country -> service and service -> class edges among the busiest countries and services."""
-    triples = attacks(enriched).groupBy("country", "service", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
-    triples = triples.persist()
+    # The (country, service, class) counts are small and feed three aggregates;
+    # writing them once to the checkpoint folder keeps the flows to a single pass.
+    triples = reliable_checkpoint(
+        attacks(enriched).groupBy("country", "service", "predicted_class").agg(F.count(F.lit(1)).alias("n")))
 
     def top(col: str) -> DataFrame:
         return triples.groupBy(col).agg(F.sum("n").alias("t")).orderBy(F.desc("t"), F.asc(col)).limit(top_n).select(col)
@@ -209,16 +212,21 @@ def campaign_timeline(enriched: DataFrame, bins: int = 8) -> DataFrame:
     binned = attach_row(att, bounds).select(
         "flow_id", "ts", "x", "severity", "kill_chain_stage", "predicted_class", bin_expr.cast("int").alias("bin")
     )
-    per_bin = binned.groupBy("bin").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("severity") == "Critical").alias("critical"),
-        F.count_if(F.col("severity") == "High").alias("high"),
+    # One pass over the attacks: a compact pre-aggregate per (bin, stage, class,
+    # severity) with the earliest (ts, flow_id), written to the shared checkpoint
+    # folder; the bin figures and both leaders derive from it.
+    pre = reliable_checkpoint(binned.groupBy("bin", "kill_chain_stage", "predicted_class", "severity").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo_ts"), F.max("ts").alias("hi_ts"),
+        F.min(F.struct("x", "flow_id")).alias("first"),
+    ))
+    per_bin = pre.groupBy("bin").agg(
+        F.min("lo_ts").alias("first_ts"), F.max("hi_ts").alias("last_ts"), F.sum("n").alias("events"),
+        F.sum(F.when(F.col("severity") == "Critical", F.col("n")).otherwise(0)).alias("critical"),
+        F.sum(F.when(F.col("severity") == "High", F.col("n")).otherwise(0)).alias("high"),
     )
 
     def leader(col: str, alias: str) -> DataFrame:
-        counted = binned.groupBy("bin", col).agg(
-            F.count(F.lit(1)).alias("c"), F.min(F.struct("x", "flow_id")).alias("first")
-        )
+        counted = pre.groupBy("bin", col).agg(F.sum("n").alias("c"), F.min("first").alias("first"))
         key = F.struct(F.col("c"), (-F.col("first.x")).alias("nx"), (-F.col("first.flow_id")).alias("nf"))
         return counted.groupBy("bin").agg(F.max_by(col, key).alias(alias))
 

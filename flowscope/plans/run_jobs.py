@@ -515,3 +515,14 @@ SELECT framework, floor(avg(coverage_pct) * 10 + 0.5) / 10 AS avg_coverage,
        WHEN avg(coverage_pct) >= 25 THEN 'Limited' ELSE 'Insufficient' END AS rating
 FROM cov GROUP BY framework
 """
+
+ATTACK_PATHS_SQL = ENRICHED_FLOWS_SQL + """
+, t AS (SELECT country, service, predicted_class, count(*) AS n FROM attacks GROUP BY ALL),
+tc AS (SELECT country FROM t GROUP BY country ORDER BY sum(n) DESC, country LIMIT 8),
+tsv AS (SELECT service FROM t GROUP BY service ORDER BY sum(n) DESC, service LIMIT 8)
+SELECT 'country_service' AS kind, country AS source, service AS target, sum(n)::BIGINT AS flows FROM t
+WHERE country IN (SELECT country FROM tc) AND service IN (SELECT service FROM tsv) GROUP BY country, service
+UNION ALL
+SELECT 'service_class', service, predicted_class, sum(n)::BIGINT FROM t WHERE service IN (SELECT service FROM tsv)
+GROUP BY service, predicted_class
+"""
