@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.catalog import DEFAULT_RUN
+from flowscope.catalog import DEFAULT_RUN, FEATURES
 from flowscope.operators import compliance, history, posture, rules, triage
 from flowscope.operators.enrich import ENRICHED_COLUMNS, enrich_flows
 from flowscope.operators.flows import run_scores, scored_flows
@@ -526,3 +526,42 @@ UNION ALL
 SELECT 'service_class', service, predicted_class, sum(n)::BIGINT FROM t WHERE service IN (SELECT service FROM tsv)
 GROUP BY service, predicted_class
 """
+
+_USER_FIELDS_SQL = ", ".join(FEATURES)
+
+USER_RULE_MATCHES_SQL = """
+WITH s AS (SELECT DISTINCT ON (flow_id) flow_id, confidence FROM detector_scores WHERE run_id = 'run-20260309-forest'),
+f AS (SELECT DISTINCT ON (flow_id) * FROM flow_log),
+j AS (SELECT s.flow_id, s.confidence, """ + ", ".join(f"f.{c}" for c in FEATURES) + """ FROM s LEFT JOIN f USING (flow_id)),
+l AS (SELECT field, CASE WHEN isfinite(x) THEN x END AS x FROM (SELECT """ + _USER_FIELDS_SQL + """, confidence FROM j)
+      UNPIVOT INCLUDE NULLS (x FOR field IN (""" + _USER_FIELDS_SQL + """, confidence))),
+ok AS (SELECT * FROM user_rules WHERE feature IN (""" + ", ".join(f"'{c}'" for c in [*FEATURES, "confidence"]) + """)
+       AND op IN ('>', '>=', '<', '<=', '==', '!=')),
+m AS (SELECT ok.id, count(*) FILTER (WHERE CASE WHEN l.x IS NULL OR ok.value IS NULL THEN ok.op = '!='
+        ELSE CASE ok.op WHEN '>' THEN l.x > ok.value WHEN '>=' THEN l.x >= ok.value WHEN '<' THEN l.x < ok.value
+        WHEN '<=' THEN l.x <= ok.value WHEN '==' THEN l.x = ok.value ELSE l.x <> ok.value END END) AS matches
+      FROM ok JOIN l ON l.field = ok.feature GROUP BY ok.id),
+t AS (SELECT count(*) AS total FROM s)
+SELECT r.id, r.feature, r.op, coalesce(m.matches, 0) AS matches, t.total,
+  CASE WHEN t.total > 0 THEN coalesce(m.matches, 0) / t.total ELSE 0.0 END AS rate
+FROM user_rules r CROSS JOIN t LEFT JOIN m USING (id)
+"""
+
+COMMAND_BRIEF_SQL = ENRICHED_FLOWS_SQL + """
+, tot AS (SELECT count(*) AS total_flows, count(*) FILTER (WHERE predicted_class <> 'BENIGN') AS attack_count,
+    coalesce(count(*) FILTER (WHERE predicted_class <> 'BENIGN') / nullif(count(*), 0), 0) AS attack_ratio,
+    count(*) FILTER (WHERE severity = 'Critical') AS critical, count(*) FILTER (WHERE severity = 'High') AS high,
+    count(*) FILTER (WHERE severity = 'Medium') AS medium, count(*) FILTER (WHERE confidence < 0.65) AS low_confidence,
+    floor(quantile_cont(confidence, 0.5) * 1000 + 0.5) / 1000 AS median_confidence,
+    (count(DISTINCT mitre_id) FILTER (WHERE predicted_class <> 'BENIGN'))::INT AS technique_count FROM enriched),
+ca AS (SELECT predicted_class AS v, count(*) AS c FROM attacks GROUP BY 1 ORDER BY c DESC, v LIMIT 1),
+sv AS (SELECT service AS v FROM attacks GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1),
+co AS (SELECT country AS v FROM attacks GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
+SELECT CASE WHEN critical > 0 THEN 'CONTAINMENT REQUIRED' WHEN high > 0 THEN 'INVESTIGATE NOW'
+            WHEN medium > 0 THEN 'ELEVATED WATCH' ELSE 'NORMAL MONITORING' END AS status,
+  total_flows, attack_count, attack_ratio, critical, high, medium, low_confidence, median_confidence,
+  coalesce((SELECT v FROM ca), 'None') AS top_attack, coalesce((SELECT c FROM ca), 0) AS top_attack_count,
+  coalesce((SELECT v FROM sv), 'Unknown') AS top_service, coalesce((SELECT v FROM co), 'Unknown') AS top_country,
+  technique_count
+FROM tot
+"""
