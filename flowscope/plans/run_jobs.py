@@ -565,3 +565,43 @@ SELECT CASE WHEN critical > 0 THEN 'CONTAINMENT REQUIRED' WHEN high > 0 THEN 'IN
   technique_count
 FROM tot
 """
+
+RULE_TRACE_SQL = ENRICHED_FLOWS_SQL + """
+, rules(n, rule_id, severity) AS (VALUES (1, 'R-DDoS-001', 'Critical'), (2, 'R-DoS-001', 'High'), (3, 'R-Scan-001', 'Medium'),
+   (4, 'R-BF-001', 'High'), (5, 'R-Bot-001', 'Critical'), (6, 'R-Web-001', 'High'), (7, 'R-Inf-001', 'Critical'),
+   (8, 'R-Benign-001', 'Informational'), (9, 'R-Unsure-001', 'Medium'), (10, 'R-Rate-001', 'High')),
+grid AS (SELECT j.flow_id, rules.n, rules.rule_id, rules.severity, fired.flow_id IS NOT NULL AS hit
+         FROM j CROSS JOIN rules LEFT JOIN fired ON fired.flow_id = j.flow_id AND fired.n = rules.n),
+steps AS (
+  SELECT flow_id, 0 AS k, 0 AS cycle, 'LOAD_WM' AS action, NULL AS rule_id, false AS matched, NULL AS severity FROM j
+  UNION ALL SELECT flow_id, n * 2, 1, 'MATCH', rule_id, hit, CASE WHEN hit THEN severity END FROM grid
+  UNION ALL SELECT flow_id, n * 2 + 1, 1, 'FIRE', rule_id, true, severity FROM grid WHERE hit
+  UNION ALL SELECT flow_id, 100, 2, 'HALT', NULL, false, NULL FROM j)
+SELECT flow_id, row_number() OVER (PARTITION BY flow_id ORDER BY k)::INT AS step, cycle::INT AS cycle, action, rule_id,
+       matched, severity FROM steps
+"""
+
+WHY_EDGES_SQL = ENRICHED_FLOWS_SQL + """
+SELECT flow_id, 1 AS node_id, NULL::INT AS parent_id, 'root' AS kind, 0 AS depth, NULL AS rule_id, false AS is_leaf,
+       predicted_class AS answer FROM j
+UNION ALL SELECT flow_id, 2, 1, 'model', 1, NULL, true, predicted_class FROM j
+UNION ALL SELECT flow_id, (2 * position + 1)::INT, 1, 'rule', 1, rule_id, false, severity FROM ranked
+UNION ALL SELECT flow_id, (2 * position + 2)::INT, (2 * position + 1)::INT, 'condition', 2, rule_id, true, severity FROM ranked
+"""
+
+CERTAINTY_FACTORS_SQL = ENRICHED_FLOWS_SQL + """
+, ev AS (SELECT flow_id, list(CASE severity WHEN 'Critical' THEN 0.95 WHEN 'High' THEN 0.80 WHEN 'Medium' THEN 0.55
+           WHEN 'Low' THEN 0.30 ELSE 0.10 END ORDER BY n) AS bs FROM fired GROUP BY flow_id),
+st AS (SELECT j.flow_id, 2 * (floor(j.confidence * 1000 + 0.5) / 1000) - 1 AS a0, coalesce(ev.bs, []::DOUBLE[]) AS bs
+       FROM j LEFT JOIN ev USING (flow_id)),
+folded AS (SELECT flow_id, a0, list_reduce(list_prepend([a0], list_transform(bs, lambda b: [b])),
+    lambda acc, b: list_append(acc, CASE
+      WHEN acc[-1] >= 0 AND b[1] >= 0 THEN acc[-1] + b[1] * (1 - acc[-1])
+      WHEN acc[-1] <= 0 AND b[1] <= 0 THEN acc[-1] + b[1] * (1 + acc[-1])
+      WHEN 1 - least(abs(acc[-1]), abs(b[1])) < 1e-9 THEN CASE WHEN acc[-1] + b[1] >= 0 THEN 1.0 ELSE -1.0 END
+      ELSE (acc[-1] + b[1]) / (1 - least(abs(acc[-1]), abs(b[1]))) END)) AS path FROM st)
+SELECT flow_id, a0 AS initial_cf, path[2:] AS running, path[-1] AS final_cf,
+  CASE WHEN abs(path[-1]) >= 0.9 THEN 'Very strong' WHEN abs(path[-1]) >= 0.7 THEN 'Strong'
+       WHEN abs(path[-1]) >= 0.5 THEN 'Moderate' WHEN abs(path[-1]) >= 0.2 THEN 'Weak' ELSE 'Negligible' END AS strength
+FROM folded
+"""
