@@ -56,7 +56,7 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
 
 
 def locate_addresses(df: DataFrame, ranges: DataFrame, addr_col: str = "src_addr",
-                     max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add addr_num and the origin columns to ``df`` by range join on its address column.
 
     10.0.0.0/8 is Internal; an address in no range, or unreadable, is Unknown.
