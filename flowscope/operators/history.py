@@ -27,7 +27,10 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def alert_rows(advised: DataFrame, run_id: str, run_time: dt.datetime, skip_informational: bool = True) -> DataFrame:
-    """One alert row per advisory of each flow, keyed by (run_id, flow_index, advisory_pos)."""
+    """One alert row per advisory of each flow, keyed by (run_id, flow_index, advisory_pos).
+
+    Times start at the run time and increase with flow_index, then position.
+    """
     pairs = []
     for k, (_, acts) in CLASS_RESPONSE.items():
         pairs += [F.lit(k), F.array(*[F.lit(a) for a in acts])]
@@ -38,11 +41,19 @@ def alert_rows(advised: DataFrame, run_id: str, run_time: dt.datetime, skip_info
     )
     if skip_informational:
         rows = rows.filter(F.col("_a.severity") != "Informational")
-    return rows.select(
+    from flowscope.operators.sampling import global_order
+
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
+    # ts_utc is the run time plus the alert's place in (flow, position) order, in
+    # microseconds, so times increase with flow_index then position.
+    ordered = global_order(rows.withColumn("_p1", F.col("_pos") + 1), "flow_id", "_p1")
+    start = F.unix_micros(F.lit(run_time).cast("timestamp"))
+    return ordered.select(
         F.lit(run_id).alias("run_id"),
         F.col("flow_id").alias("flow_index"),
-        (F.col("_pos") + 1).cast("int").alias("advisory_pos"),
-        F.lit(run_time).cast("timestamp").alias("ts_utc"),
+        F.col("_p1").cast("int").alias("advisory_pos"),
+        F.timestamp_micros(start + F.col("_order")).alias("ts_utc"),
         F.col("predicted_class").alias("pred_class"),
         F.col("confidence_raw" if "confidence_raw" in advised.columns else "confidence").alias("confidence"),
         F.col("_a.rule_id").alias("rule_id"),

@@ -124,3 +124,24 @@ def scenario_sample(population: DataFrame, n: int = 1000, preset: str = "Mixed",
     targets = spark.createDataFrame([("all", int(n))], "stratum string, m long")
     pop = population.withColumn("stratum", F.lit("all")).join(F.broadcast(plan.select("family")), "family", "left_semi")
     return quota_sample(pop, plan, targets, seed).drop("stratum")
+
+
+def global_order(df: DataFrame, key: str, tiebreak: str, out: str = "_order", buckets: int = 65536) -> DataFrame:
+    """Exact 0-based position of every row in (key, tiebreak) order over the whole frame.
+
+    Rows fall into equal-width buckets of the key's range; running bucket counts
+    (at most ``buckets`` rows) give each bucket's offset, and rows are numbered
+    only inside their bucket, so no task ever sorts the whole frame.
+    """
+    from flowscope.plans.sizing import attach_row
+
+    bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
+        F.least(F.lit(buckets - 1), F.floor((F.col(key) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets))
+    ).cast("int")
+    rows = attach_row(df, bounds).withColumn("_gb", b).drop("_lo", "_hi")
+    counts = rows.groupBy("_gb").agg(F.count(F.lit(1)).alias("_c"))
+    running = F.sum("_c").over(Window.orderBy("_gb").rowsBetween(Window.unboundedPreceding, 0))
+    cum = counts.select("_gb", (running - F.col("_c")).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_gb").orderBy(key, tiebreak)) - 1
+    return rows.join(F.broadcast(cum), "_gb").select(*df.columns, (F.col("_start") + within).alias(out))

@@ -166,3 +166,13 @@ def test_detector_reload_and_probabilities(spark, tmp_path, data_root):
     assert first.exceptAll(again).count() == 0
     sums = first.select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
+
+
+def test_global_order_matches_sort(spark):
+    from flowscope.operators.sampling import global_order
+
+    rows = [(k, t) for k in [5, 5, 9, 1 << 40, 3, 3, 3, 7] for t in (2, 1)]
+    df = spark.createDataFrame(rows, "k long, t int")
+    got = sorted((r["_order"], r["k"], r["t"]) for r in global_order(df, "k", "t", buckets=4).collect())
+    assert [(k, t) for _, k, t in got] == sorted(rows)
+    assert [o for o, _, _ in got] == list(range(len(rows)))
