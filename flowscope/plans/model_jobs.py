@@ -133,7 +133,12 @@ def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, see
 
 
 def train_flow_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    out_dir = out_dir or work_dir(spark, "flow-detector")
+    """Race the flow detectors and save them. Without ``out_dir`` the first race for a
+    tables folder is saved where the scoring jobs look for it, so they reuse it."""
+    if out_dir is None:
+        cache = _cache_dir(spark, "flow-detector", tables_dir)
+        out_dir = cache if not params and not _exists(spark, f"{cache}/candidates/_SUCCESS") else work_dir(
+            spark, "flow-detector")
     return train_flow_model(spark, table(spark, tables_dir, "flow_log"), out_dir, **params)
 
 
@@ -311,7 +316,12 @@ def train_connection_model(spark: SparkSession, records: DataFrame, out_dir: str
 
 
 def train_connection_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    out_dir = out_dir or work_dir(spark, "connection-detector")
+    """Race the connection detectors and save them (the first race per tables folder is
+    saved where score_connections looks for it)."""
+    if out_dir is None:
+        cache = _cache_dir(spark, "connection-detector", tables_dir)
+        out_dir = cache if not params and not _exists(spark, f"{cache}/candidates/_SUCCESS") else work_dir(
+            spark, "connection-detector")
     return train_connection_model(spark, table(spark, tables_dir, "connection_records"), out_dir, **params)
 
 
