@@ -56,7 +56,7 @@ def export_stix(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
     objects = export.stix_objects(enriched(spark, tables_dir, run_id), run_id, producer, export_time or _now(),
                                   include_benign)
     path = f"{out_dir}/objects"
-    objects.write.mode("overwrite").parquet(path)
+    objects.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     export.write_stix_bundles(written, f"{out_dir}/bundles", run_id, bundle_objects)
     return written.select("flow_id", "type", "id", "ref", "pattern", "phase_name", "labels")
@@ -67,9 +67,9 @@ def export_cef(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
                include_benign: bool = False) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "export-cef")
     lines = export.cef_lines(enriched(spark, tables_dir, run_id), vendor, product, version, include_benign)
-    lines.write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/lines")
     written = spark.read.parquet(f"{out_dir}/lines")
-    written.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out_dir}/cef")
+    written.select(F.col("line").alias("value")).write.mode("errorifexists").text(f"{out_dir}/cef")
     return written
 
 
@@ -79,9 +79,9 @@ def export_syslog(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RU
     out_dir = out_dir or work_dir(spark, "export-syslog")
     lines = export.syslog_lines(enriched(spark, tables_dir, run_id), hostname, app_name, export_time or _now(),
                                 include_benign)
-    lines.write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/lines")
     written = spark.read.parquet(f"{out_dir}/lines")
-    written.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out_dir}/syslog")
+    written.select(F.col("line").alias("value")).write.mode("errorifexists").text(f"{out_dir}/syslog")
     return written
 
 
@@ -91,13 +91,13 @@ def export_json(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
     """Write enriched attack records as JSON Lines plus a one-row manifest; return the records read back."""
     out_dir = out_dir or work_dir(spark, "export-json")
     rows = export.attack_rows(enriched(spark, tables_dir, run_id), include_benign).select(*ENRICHED_COLUMNS)
-    rows.write.mode("overwrite").json(f"{out_dir}/alerts")
+    rows.write.mode("errorifexists").json(f"{out_dir}/alerts")
     schema = rows.schema
     records = spark.read.schema(schema).json(f"{out_dir}/alerts")
     manifest = records.agg(F.count(F.lit(1)).alias("alert_count")).select(
         F.lit(producer).alias("producer"), F.lit(version).alias("version"),
         F.lit(export_time or _now()).cast("timestamp").alias("exported_at"), F.col("alert_count").cast("bigint"))
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest")
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/manifest")
     return records.select(*export.JSON_COLUMNS)
 
 

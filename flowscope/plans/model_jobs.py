@@ -9,6 +9,7 @@ statistics, class lists and per-class scores are the only things collected.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from flowscope.operators import models
 from flowscope.operators.clean import constant_column_report
 from flowscope.operators.flows import clean_features, distinct_flows
 from flowscope.operators.rules import advisories_column
-from flowscope.session import reliable_checkpoint, table, work_dir
+from flowscope.session import child_dirs, path_exists, reliable_checkpoint, table, work_dir
 
 SEED = 42
 
@@ -68,12 +69,12 @@ def _candidate_rows(spark: SparkSession, cands: list, n_features: int, classes:
 def _write_reports(spark: SparkSession, out_dir: str, winner: models.Candidate, test_pred: DataFrame,
                    forest) -> None:
     spark.createDataFrame(winner.per_class, "class string, precision double, recall double, f1 double, support long") \
-        .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/per_class_metrics")
+        .coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out_dir}/per_class_metrics")
     test_pred.groupBy(F.col("truth"), F.col("predicted_class").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+        F.count(F.lit(1)).alias("count")).write.mode("errorifexists").parquet(f"{out_dir}/confusion_matrix")
     if forest is not None:
         imp = forest["importances"]
-        spark.createDataFrame(imp, "feature string, importance double, position int").write.mode("overwrite").parquet(
+        spark.createDataFrame(imp, "feature string, importance double, position int").write.mode("errorifexists").parquet(
             f"{out_dir}/feature_importance")
 
 
@@ -116,7 +117,7 @@ def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, see
     result = _candidate_rows(spark, cands, len(kept), classes)
     winner_i = max(range(len(cands)), key=lambda i: (cands[i].macro_f1, -i))
     winner = cands[winner_i]
-    prep.write().overwrite().save(f"{out_dir}/prep")
+    prep.write().save(f"{out_dir}/prep")
     for c in cands:
         models.save_candidate(c, out_dir)
     importances = [(f, float(v), i + 1) for i, (f, v) in enumerate(zip(kept, rf.featureImportances.toArray()))]
@@ -128,40 +129,46 @@ def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, see
     }
     models.save_json(spark, f"{out_dir}/manifest", manifest)
     _write_reports(spark, out_dir, winner, preds[winner.name], {"importances": importances})
-    result.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    result.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     return spark.read.parquet(f"{out_dir}/candidates")
 
 
 def train_flow_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    """Race the flow detectors and save them. Without ``out_dir`` the first race for a
-    tables folder is saved where the scoring jobs look for it, so they reuse it."""
+    """Race the flow detectors and save them. Without ``out_dir`` the race is saved in a
+    new folder of the shared model area of these tables, where the scoring jobs find it."""
     if out_dir is None:
-        cache = _cache_dir(spark, "flow-detector", tables_dir)
-        out_dir = cache if not params and not _exists(spark, f"{cache}/candidates/_SUCCESS") else work_dir(
-            spark, "flow-detector")
+        out_dir = _new_model_dir(spark, "flow-detector", tables_dir) if not params else work_dir(spark, "flow-detector")
     return train_flow_model(spark, table(spark, tables_dir, "flow_log"), out_dir, **params)
 
 
-def _cache_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
+def _model_area(spark: SparkSession, kind: str, tables_dir: str) -> str:
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return work_dir(spark, f"{kind}-{digest}", unique=False)
 
 
+def _new_model_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    return f"{_model_area(spark, kind, tables_dir)}/{uuid.uuid4().hex[:12]}"
+
+
+def _saved_model(spark: SparkSession, kind: str, tables_dir: str) -> str | None:
+    """A completed race in the model area of these tables (one whose candidates were written)."""
+    for child in child_dirs(spark, _model_area(spark, kind, tables_dir)):
+        if path_exists(spark, f"{child}/candidates/_SUCCESS"):
+            return child
+    return None
+
+
 def flow_detector(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> models.Detector:
-    """Load a saved flow detector; without ``model_dir``, train one for these tables once and reuse it."""
+    """Load a saved flow detector; without ``model_dir``, reuse a completed race for these
+    tables or run one."""
     if model_dir is None:
-        model_dir = _cache_dir(spark, "flow-detector", tables_dir)
-        if not _exists(spark, f"{model_dir}/candidates/_SUCCESS"):
+        model_dir = _saved_model(spark, "flow-detector", tables_dir)
+        if model_dir is None:
+            model_dir = _new_model_dir(spark, "flow-detector", tables_dir)
             train_flow_model(spark, table(spark, tables_dir, "flow_log"), model_dir)
     return models.Detector.load(spark, model_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from flowscope.operators.history import _path_exists
-
-    return _path_exists(spark, path)
-
-
 def _flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_flows(table(spark, tables_dir, "flow_log").select("flow_id", *FEATURES))
 
@@ -173,7 +180,7 @@ def score_flows(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "scored-flows")
     scored = det.score(_flows(spark, tables_dir), keep=["flow_id"]).select(
         "flow_id", "predicted_class", "confidence", "probabilities")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored_flows")
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scored_flows")
     return spark.read.parquet(f"{out_dir}/scored_flows")
 
 
@@ -301,7 +308,7 @@ def train_connection_model(spark: SparkSession, records: DataFrame, out_dir: str
         c.macro_f1, c.accuracy, c.per_class = models.evaluate(pred, classes)
     result = _candidate_rows(spark, cands, len(CONNECTION_FEATURES), classes)
     winner = cands[max(range(len(cands)), key=lambda i: (cands[i].macro_f1, -i))]
-    prep.write().overwrite().save(f"{out_dir}/prep")
+    prep.write().save(f"{out_dir}/prep")
     for c in cands:
         models.save_candidate(c, out_dir)
     models.save_json(spark, f"{out_dir}/manifest", {
@@ -310,25 +317,24 @@ def train_connection_model(spark: SparkSession, records: DataFrame, out_dir: str
         "candidates": [{"model_name": c.name, "macro_f1": c.macro_f1, "accuracy": c.accuracy} for c in cands],
     })
     spark.createDataFrame(winner.per_class, "class string, precision double, recall double, f1 double, support long") \
-        .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/per_class_metrics")
-    result.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/candidates")
+        .coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out_dir}/per_class_metrics")
+    result.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     return spark.read.parquet(f"{out_dir}/candidates")
 
 
 def train_connection_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    """Race the connection detectors and save them (the first race per tables folder is
-    saved where score_connections looks for it)."""
+    """Race the connection detectors and save them (by default where score_connections finds them)."""
     if out_dir is None:
-        cache = _cache_dir(spark, "connection-detector", tables_dir)
-        out_dir = cache if not params and not _exists(spark, f"{cache}/candidates/_SUCCESS") else work_dir(
-            spark, "connection-detector")
+        out_dir = (_new_model_dir(spark, "connection-detector", tables_dir) if not params
+                   else work_dir(spark, "connection-detector"))
     return train_connection_model(spark, table(spark, tables_dir, "connection_records"), out_dir, **params)
 
 
 def connection_detector(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> models.Detector:
     if model_dir is None:
-        model_dir = _cache_dir(spark, "connection-detector", tables_dir)
-        if not _exists(spark, f"{model_dir}/candidates/_SUCCESS"):
+        model_dir = _saved_model(spark, "connection-detector", tables_dir)
+        if model_dir is None:
+            model_dir = _new_model_dir(spark, "connection-detector", tables_dir)
             train_connection_model(spark, table(spark, tables_dir, "connection_records"), model_dir)
     return models.Detector.load(spark, model_dir)
 
@@ -344,7 +350,7 @@ def score_connections(spark: SparkSession, tables_dir: str, split: str | None =
         "record_id", F.col("truth").alias("true_family"), F.col("predicted_class").alias("predicted_family"),
         "confidence", "probabilities")
     out_dir = out_dir or work_dir(spark, "scored-connections")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored_connections")
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scored_connections")
     return spark.read.parquet(f"{out_dir}/scored_connections")
 
 

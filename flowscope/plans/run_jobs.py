@@ -43,7 +43,7 @@ def batch_triage(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN
                  run_time: dt.datetime | None = None, operator_id: str = "batch-service") -> DataFrame:
     """Enrich a run, write the enriched table, log its alerts once, and audit the run.
 
-    The enriched table is partitioned by run_id and overwritten per run. Alerts
+    The enriched table is partitioned by run_id; each run's partition is written once. Alerts
     are appended idempotently by (run, flow, position); one audit action records
     the run. Returns the enriched flows read back from the written table.
     """
@@ -51,13 +51,15 @@ def batch_triage(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rich = enriched(spark, tables_dir, run_id)
     enriched_path = f"{out_dir}/enriched_flows"
-    (
-        rich.select(*ENRICHED_COLUMNS, "advisories", "confidence_raw", "sensor", "ts", "flow_packets_s",
-                    "flow_bytes_s", "destination_port", "syn_flag_count", "total_fwd_packets", "idle_mean",
-                    "active_mean", F.lit(run_id).alias("run_id"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-        .parquet(enriched_path)
-    )
+    # A run's enriched rows follow from its inputs, so a rerun keeps the partition
+    # already written instead of replacing it.
+    if not history._path_exists(spark, f"{enriched_path}/run_id={run_id}"):
+        (
+            rich.select(*ENRICHED_COLUMNS, "advisories", "confidence_raw", "sensor", "ts", "flow_packets_s",
+                        "flow_bytes_s", "destination_port", "syn_flag_count", "total_fwd_packets", "idle_mean",
+                        "active_mean", F.lit(run_id).alias("run_id"))
+            .write.mode("append").partitionBy("run_id").parquet(enriched_path)
+        )
     written = spark.read.parquet(enriched_path).filter(F.col("run_id") == F.lit(run_id))
     history.append_alerts(history.alert_rows(written, run_id, run_time), f"{out_dir}/alert_history")
     history.append_audit(spark, f"{out_dir}/audit_actions", operator_id, "BATCH_TRIAGE", run_id,
@@ -191,7 +193,8 @@ def case_board(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
     out_dir = out_dir or work_dir(spark, "case-board")
     board = triage.case_board(enriched(spark, tables_dir, run_id))
     path = f"{out_dir}/case_board/run_id={run_id}"
-    board.coalesce(1).write.mode("overwrite").parquet(path)
+    if not history._path_exists(spark, f"{path}/_SUCCESS"):
+        board.coalesce(1).write.mode("errorifexists").parquet(path)
     return triage.order_case_board(spark.read.parquet(path))
 
 

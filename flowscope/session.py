@@ -53,3 +53,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing the frame to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of a folder (none when it does not exist), sorted by name."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
