@@ -387,3 +387,11 @@ k AS (SELECT column_name, value, (dense_rank() OVER (PARTITION BY column_name OR
       FROM g WHERE tr > 0)
 SELECT g.column_name, g.value, g.tr > 0 AS in_train, coalesce(k.code, 0) AS code, g.rows FROM g LEFT JOIN k USING (column_name, value)
 """
+
+FEATURE_SCALING_SQL = _LABELLED_LONG_SQL + """
+, med AS (SELECT feature, quantile_cont(v, 0.5) AS median FROM c GROUP BY feature),
+filled AS (SELECT c.feature, coalesce(c.v, med.median) AS x, med.median FROM c JOIN med USING (feature))
+SELECT feature, any_value(median) AS median, avg(x) AS mean, stddev_pop(x) AS std_pop,
+       CASE WHEN stddev_pop(x) IS NULL OR stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM filled GROUP BY feature
+"""

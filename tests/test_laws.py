@@ -102,3 +102,26 @@ def test_rule_trace_shape(spark, sf001):
     steps = trace.groupBy("flow_id").agg(F.count(F.lit(1)).alias("steps"))
     bad = steps.join(top, "flow_id").filter(F.col("steps") != 12 + F.col("advisory_count"))
     assert bad.count() == 0
+
+
+def test_approx_medians_within_rank_bound(spark, sf001):
+    exact = {r["feature"]: r for r in model_jobs.feature_medians(spark, sf001).collect()}
+    approx = {r["feature"]: r for r in model_jobs.approx_feature_medians(spark, sf001).collect()}
+    flows = spark.read.parquet(f"{sf001}/flow_log.parquet").dropDuplicates(["flow_id"]).filter("raw_label is not null")
+    for f, a in approx.items():
+        assert (a["non_missing"], a["missing"]) == (exact[f]["non_missing"], exact[f]["missing"])
+        if a["median"] is None:
+            assert exact[f]["median"] is None
+            continue
+        vals = flows.select(F.col(f)).filter(~F.isnan(f) & (F.abs(F.col(f)) != float("inf")) & F.col(f).isNotNull())
+        n = a["non_missing"]
+        below = vals.filter(F.col(f) < a["median"]).count()
+        at_most = vals.filter(F.col(f) <= a["median"]).count()
+        assert at_most > 0 and below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
+
+
+def test_approx_confidence_quantiles_ordered(spark, sf001):
+    from flowscope.plans import score_jobs
+
+    for r in score_jobs.approx_confidence_quantiles(spark, sf001).collect():
+        assert r["q10"] <= r["q50"] <= r["q90"]
