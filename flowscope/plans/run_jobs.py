@@ -608,3 +608,12 @@ SELECT flow_id, a0 AS initial_cf, path[2:] AS running, path[-1] AS final_cf,
        WHEN abs(path[-1]) >= 0.5 THEN 'Moderate' WHEN abs(path[-1]) >= 0.2 THEN 'Weak' ELSE 'Negligible' END AS strength
 FROM folded
 """
+
+CASE_SUMMARY_SQL = CASE_BOARD_SQL.replace("SELECT 'CASE-' ||", ", board AS (SELECT 'CASE-' ||", 1).rstrip() + """)
+, own AS (SELECT owner FROM board GROUP BY owner ORDER BY count(*) DESC, owner LIMIT 1)
+SELECT count(*) AS cases, count(*) FILTER (WHERE priority = 'P1') AS p1, count(*) FILTER (WHERE priority = 'P2') AS p2,
+  CASE WHEN count(*) = 0 THEN '—' ELSE (SELECT owner FROM own) END AS top_owner,
+  CASE WHEN count(*) = 0 THEN 'NO CASES' WHEN count(*) FILTER (WHERE priority = 'P1') > 0 THEN 'CONTAINMENT'
+       WHEN count(*) FILTER (WHERE priority = 'P2') > 0 THEN 'INVESTIGATE' ELSE 'MONITOR' END AS status
+FROM board
+"""
