@@ -148,14 +148,21 @@ def test_union_common_columns(spark):
     assert sorted(out.collect()) == sorted([(2.0, "x"), (3.0, "y")])
 
 
-def test_detector_reload_and_probabilities(spark, tmp_path, data_root):
-    from flowscope.operators.models import Detector
+@pytest.fixture(scope="module")
+def small_model(spark, tmp_path_factory, data_root):
     from flowscope.plans.model_jobs import train_flow_model
 
     flow_log = spark.read.parquet(f"{data_root}/sf0.001/flow_log.parquet")
-    out = str(tmp_path / "model")
+    out = str(tmp_path_factory.mktemp("model") / "flow")
     race = train_flow_model(spark, flow_log, out, forest_trees=10, forest_depth=8, boost_rounds=3, logistic_iter=30)
-    rows = race.collect()
+    return out, race.collect()
+
+
+def test_detector_reload_and_probabilities(spark, small_model, data_root):
+    from flowscope.operators.models import Detector
+
+    out, rows = small_model
+    flow_log = spark.read.parquet(f"{data_root}/sf0.001/flow_log.parquet")
     assert sum(r["winner"] for r in rows) == 1
     assert all(0 <= r["macro_f1"] <= 1 and 0 <= r["accuracy"] <= 1 for r in rows)
     det = Detector.load(spark, out)
@@ -168,6 +175,38 @@ def test_detector_reload_and_probabilities(spark, tmp_path, data_root):
     assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
 
 
+def test_what_if_empty_override_changes_nothing(spark, small_model, data_root):
+    from flowscope.plans.model_jobs import score_flows, what_if
+
+    out, _ = small_model
+    sf = f"{data_root}/sf0.001"
+    rows = what_if(spark, sf, overrides={}, model_dir=out)
+    assert rows.filter(F.col("changed") | (F.col("confidence_before") != F.col("confidence_after"))).count() == 0
+    scored = score_flows(spark, sf, model_dir=out).select("flow_id", "predicted_class", "confidence")
+    before = rows.select("flow_id", F.col("class_before").alias("predicted_class"), F.col("confidence_before").alias("confidence"))
+    assert before.exceptAll(scored).count() == 0 and scored.exceptAll(before).count() == 0
+
+
+def test_noise_level_zero_agrees(spark, small_model, data_root):
+    from flowscope.plans.model_jobs import noise_robustness
+
+    out, _ = small_model
+    rows = {r["noise_pct"]: r for r in noise_robustness(spark, f"{data_root}/sf0.001", model_dir=out).collect()}
+    assert sorted(rows) == [0, 5, 10, 20, 30, 50]
+    assert rows[0]["agreement_pct"] == 100.0
+
+
+def test_feature_importance_laws(spark, small_model, data_root):
+    from flowscope.plans.model_jobs import feature_importance
+
+    out, _ = small_model
+    imp = feature_importance(spark, f"{data_root}/sf0.001", model_dir=out).collect()
+    all_imp = spark.read.parquet(f"{out}/feature_importance").collect()
+    assert abs(sum(r["importance"] for r in all_imp) - 1) < 1e-6
+    assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1)) and len(imp) == min(20, len(all_imp))
+    assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
+
+
 def test_global_order_matches_sort(spark):
     from flowscope.operators.sampling import global_order
 
