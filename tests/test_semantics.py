@@ -215,3 +215,21 @@ def test_global_order_matches_sort(spark):
     got = sorted((r["_order"], r["k"], r["t"]) for r in global_order(df, "k", "t", buckets=4).collect())
     assert [(k, t) for _, k, t in got] == sorted(rows)
     assert [o for o, _, _ in got] == list(range(len(rows)))
+
+
+def test_connection_scores_reproduce_manifest(spark, tmp_path, data_root):
+    from flowscope.operators.models import evaluate, load_json
+    from flowscope.plans.model_jobs import score_connections, train_connection_model
+
+    sf = f"{data_root}/sf0.001"
+    out = str(tmp_path / "conn")
+    train_connection_model(spark, spark.read.parquet(f"{sf}/connection_records.parquet"), out, forest_trees=10,
+                           forest_depth=8, logistic_iter=30)
+    manifest = load_json(spark, f"{out}/manifest")
+    scored = score_connections(spark, sf, model_dir=out, out_dir=str(tmp_path / "scored"))
+    sums = scored.select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
+    assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
+    pred = scored.select(F.col("true_family").alias("truth"), F.col("predicted_family").alias("predicted_class"))
+    macro, _, _ = evaluate(pred, manifest["classes"])
+    winner = [c for c in manifest["candidates"] if c["model_name"] == manifest["winner"]][0]
+    assert macro == pytest.approx(winner["macro_f1"])
