@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.catalog import ATTACK_CLASSES, BENIGN, CLASS_RESPONSE, KILL_CHAIN, SEVERITIES
+from flowscope.catalog import ATTACK_CLASSES, BENIGN, CLASS_RESPONSE
 from flowscope.functions.numeric import ratio_or_zero, round_half_up
 from flowscope.functions.severity import defcon_level, severity_of_rank, severity_rank, threat_raw, threat_score
 from flowscope.operators.enrich import class_context, stage_number
@@ -238,15 +238,6 @@ def campaign_timeline(enriched: DataFrame, bins: int = 8) -> DataFrame:
     )
 
 
-def _top_names(counts: DataFrame, group: list[str], name: str, k: int, alias: str) -> DataFrame:
-    """Top-k names per group by count descending, then name; from pre-counted rows."""
-    return counts.groupBy(*group).agg(
-        F.slice(
-            F.transform(F.sort_array(F.collect_list(F.struct((-F.col("c")).alias("nc"), F.col(name).alias("v")))),
-                        lambda s: s["v"]),
-            1, k,
-        ).alias(alias)
-    )
 
 
 def attack_surface(enriched: DataFrame, limit: int = 12) -> DataFrame:
@@ -303,55 +294,44 @@ def next_actions(top_classes: F.Column) -> F.Column:
                                                                    F.array(*[F.lit(a) for a in ["Review the flows in context"] * 3]))))
 
 
-def leaders(att: DataFrame) -> DataFrame:
-    """Commonest class, service and country among attacks (ties by name), in one grouping-sets pass."""
-    long = att.select(
-        F.explode(F.array(
-            F.struct(F.lit("class").alias("dim"), F.col("predicted_class").alias("v")),
-            F.struct(F.lit("service").alias("dim"), F.col("service").alias("v")),
-            F.struct(F.lit("country").alias("dim"), F.col("country").alias("v")),
-        )).alias("d")
-    ).groupBy("d.dim", "d.v").agg(F.count(F.lit(1)).alias("c"))
-    ranked = long.withColumn("r", F.row_number().over(Window.partitionBy("dim").orderBy(F.desc("c"), F.asc("v"))))
-    return ranked
 
 
-def stage_names() -> list[str]:
-    return list(KILL_CHAIN)
 
 
-def severity_names() -> list[str]:
-    return list(SEVERITIES)
 
 
-def median_3(col: str) -> F.Column:
-    """Exact median (mean of the two middle values), rounded half up to 3 places.
-
-    Spark's exact percentile keeps a count per distinct value, and 3-place
-    confidences have at most 1,001 distinct values, so memory stays bounded.
-    """
-    return round_half_up(F.percentile(F.col(col), F.lit(0.5)), 3)
 
 
 def command_brief(enriched: DataFrame, quality: DataFrame) -> DataFrame:
     """One-row brief: status, totals, severity mix, confidence, leaders, techniques, quality, next actions.
 
-    Totals come from one aggregate; the three leaders from one grouped count of
-    (dimension, value) pairs; everything is joined as one-row frames.
+    One pass over the flows builds a compact pre-aggregate per (class, technique,
+    service, country, severity, 3-place confidence), written to the checkpoint
+    folder; the totals, the exact median (counts as frequencies) and the three
+    leaders all derive from it.
     """
     from flowscope.plans.sizing import attach_row
 
-    totals = enriched.agg(
-        F.count(F.lit(1)).alias("total_flows"),
-        F.count_if(is_attack()).alias("attack_count"),
-        F.count_if(F.col("severity") == "Critical").alias("critical"),
-        F.count_if(F.col("severity") == "High").alias("high"),
-        F.count_if(F.col("severity") == "Medium").alias("medium"),
-        F.count_if(F.col("confidence") < 0.65).alias("low_confidence"),
-        median_3("confidence").alias("median_confidence"),
-        F.count_distinct(F.when(is_attack(), F.col("mitre_id"))).alias("technique_count"),
+    pre = reliable_checkpoint(enriched.groupBy(
+        "predicted_class", "mitre_id", "service", "country", "severity", "confidence").agg(F.count(F.lit(1)).alias("n")))
+    n = F.col("n")
+    att = is_attack()
+    totals = pre.agg(
+        F.sum(n).alias("total_flows"),
+        F.sum(F.when(att, n).otherwise(0)).alias("attack_count"),
+        F.sum(F.when(F.col("severity") == "Critical", n).otherwise(0)).alias("critical"),
+        F.sum(F.when(F.col("severity") == "High", n).otherwise(0)).alias("high"),
+        F.sum(F.when(F.col("severity") == "Medium", n).otherwise(0)).alias("medium"),
+        F.sum(F.when(F.col("confidence") < 0.65, n).otherwise(0)).alias("low_confidence"),
+        round_half_up(F.percentile(F.col("confidence"), F.lit(0.5), n), 3).alias("median_confidence"),
+        F.count_distinct(F.when(att, F.col("mitre_id"))).alias("technique_count"),
     )
-    ranked = leaders(attacks(enriched))
+    long = pre.filter(att).select(n, F.explode(F.array(
+        F.struct(F.lit("class").alias("dim"), F.col("predicted_class").alias("v")),
+        F.struct(F.lit("service").alias("dim"), F.col("service").alias("v")),
+        F.struct(F.lit("country").alias("dim"), F.col("country").alias("v")),
+    )).alias("d")).groupBy("d.dim", "d.v").agg(F.sum("n").alias("c"))
+    ranked = long.withColumn("r", F.row_number().over(Window.partitionBy("dim").orderBy(F.desc("c"), F.asc("v"))))
     top = ranked.groupBy().agg(
         F.max(F.when((F.col("dim") == "class") & (F.col("r") == 1), F.col("v"))).alias("top_attack"),
         F.max(F.when((F.col("dim") == "class") & (F.col("r") == 1), F.col("c"))).alias("top_attack_count"),
@@ -368,10 +348,13 @@ def command_brief(enriched: DataFrame, quality: DataFrame) -> DataFrame:
     )
     return row.select(
         status.alias("status"),
-        F.col("total_flows").cast("bigint"), F.col("attack_count").cast("bigint"),
+        F.coalesce("total_flows", F.lit(0)).cast("bigint").alias("total_flows"),
+        F.coalesce("attack_count", F.lit(0)).cast("bigint").alias("attack_count"),
         ratio_or_zero(F.col("attack_count"), F.col("total_flows")).alias("attack_ratio"),
-        F.col("critical").cast("bigint"), F.col("high").cast("bigint"), F.col("medium").cast("bigint"),
-        F.col("low_confidence").cast("bigint"), "median_confidence",
+        F.coalesce("critical", F.lit(0)).cast("bigint").alias("critical"),
+        F.coalesce("high", F.lit(0)).cast("bigint").alias("high"),
+        F.coalesce("medium", F.lit(0)).cast("bigint").alias("medium"),
+        F.coalesce("low_confidence", F.lit(0)).cast("bigint").alias("low_confidence"), "median_confidence",
         F.coalesce("top_attack", F.lit("None")).alias("top_attack"),
         F.coalesce("top_attack_count", F.lit(0)).cast("bigint").alias("top_attack_count"),
         F.coalesce("top_service", F.lit("Unknown")).alias("top_service"),
