@@ -124,3 +124,18 @@ def test_approx_confidence_quantiles_ordered(spark, sf001):
 
     for r in score_jobs.approx_confidence_quantiles(spark, sf001).collect():
         assert r["q10"] <= r["q50"] <= r["q90"]
+
+
+def test_benign_only_control_needs_include_benign(spark, sf001):
+    catalog = spark.read.parquet(f"{sf001}/control_catalog.parquet")
+    benign_only = [r["control_id"] for r in catalog.collect() if set(r["classes"]) == {"BENIGN"}]
+    assert benign_only
+    default = {r["control_id"]: r["status"] for r in run_jobs.control_coverage(spark, sf001).collect()}
+    with_benign = {r["control_id"]: r["status"] for r in run_jobs.control_coverage(spark, sf001, include_benign=True).collect()}
+    assert all(default[c] == "Not exercised" and with_benign[c] == "Active" for c in benign_only)
+    try:
+        run_jobs.control_coverage(spark, sf001, framework="no-such-framework")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("an unknown framework must be rejected")
