@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.arrays import word_hashes
-from flowscope.llm.repeats import Levels, Windows, covered, cut_documents, open_windows, repeated_runs, unique_ids
-from flowscope.session import reliable_checkpoint
+from flowscope.llm.repeats import Levels, Windows, covered, cut_documents, open_windows, repeated_runs, stored, unique_ids
 
 LENGTH = 20
 
@@ -34,13 +33,15 @@ def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _suffixes(length: int):
     """Describe open suffixes by their words, four bytes each; of equal ones in a batch only the first is compared."""
-    def describe(units: np.ndarray, first: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+    def describe(start: np.ndarray, anchor: np.ndarray, rows: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
         words = (units >> np.uint64(32)).astype(">u4")
-        labels = np.ascontiguousarray(words[first[:, None] + np.arange(length)])
-        lead = np.unique(Levels(units, length).at(first, length), return_index=True)[1]
-        known = np.ones(len(first), bool)
-        known[lead] = False
-        return {"label": pa.array([x.tobytes() for x in labels]), "row": place[0], "start": place[1], "known": known}
+        known = np.ones(len(start), bool)
+        known[np.unique(Levels(units, length).at(start, length), return_index=True)[1]] = False
+        labels = np.ascontiguousarray(words[start[:, None] + np.arange(length)])
+        labels[known] = 0
+        text = np.searchsorted(bounds, start, "right") - 1
+        data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * length), len(labels), [None, pa.py_buffer(labels)])
+        return pa.RecordBatch.from_arrays([data.cast(pa.binary()), pa.array(rows[text]), pa.array((start - bounds[text]).astype(np.int32)), pa.array(known)], ["label", "row", "start", "known"])
     return describe
 
 
@@ -65,10 +66,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spec = Windows(word_units, length, max(1, length * 3 // 4), 1)
     runs = repeated_runs(docs, spec)
-    suffixes = reliable_checkpoint(open_windows(docs, runs, _suffixes(length), spec, "label binary, row long, start long, known boolean"))
+    suffixes = stored(open_windows(docs, runs, spec, _suffixes(length), "label binary, row long, start int, known boolean"))
     parts = suffixes.where("not known").select("label", "row", "start").repartitionByRange("label").sortWithinPartitions("label", "row", "start")
-    repeats = parts.mapInArrow(lambda batches: deep_nodes(batches, length), "row long, start long")
-    one = F.lit(1).cast("long").alias("n")
+    repeats = parts.mapInArrow(lambda batches: deep_nodes(batches, length), "row long, start int")
+    one = F.lit(1).alias("n")
     return (runs.where("not is_first").select("row", "start", "n")
             .union(repeats.select("row", "start", one)).union(suffixes.where("known").select("row", "start", one)))
 

@@ -1,9 +1,9 @@
 """Removing byte strings that occur more than once, by a depth-limited radix sort of suffixes.
 
 Suffixes only have to be told apart through their first ``LENGTH`` bytes. They are sorted in
-passes from the most telling digit on: first by the core that a run of neighbouring suffixes has
-in common, then by the run's whole content, then one by one. After each pass only suffixes that
-still share all digits with another one go on, so most of the corpus leaves after the first.
+passes from the most telling digit on. In the first pass a digit stands for about a hundred
+neighbouring suffixes, then for ``BLOCK`` of them, then for one. After each pass only suffixes
+that may still equal another one go on, so most of the corpus leaves after the first.
 Groups left at the end are exactly the windows that occur more than once, and every byte under
 such a window is removed, each copy included.
 """
@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowscope.llm.arrays import mix
-from flowscope.llm.repeats import Levels, Windows, covered, cut_documents, open_windows, repeated_runs, unique_ids
-from flowscope.session import reliable_checkpoint
+from flowscope.llm.repeats import Windows, covered, cut_documents, repeated_runs, shorter_runs, unique_ids
 
 LENGTH = 400
+BLOCK = 16
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -26,19 +25,6 @@ def byte_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _BYTE[np.frombuffer(b"".join(texts), np.uint8)], np.concatenate(([0], np.cumsum([len(t) for t in texts])))
 
 
-def _suffixes(length: int):
-    """Describe open suffixes by two digits; equal ones within a batch leave one row with their number."""
-    def describe(units: np.ndarray, first: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
-        levels = Levels(units, length)
-        head, tail = levels.at(first, length - length // 2), levels.at(first + length - length // 2, length // 2)
-        key = mix(head ^ mix(tail + np.uint64(1)))
-        _, lead, at, copies = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        count = copies[at]
-        count[(count > 1) & (lead[at] != np.arange(len(at)))] = 0
-        return {"head": head.view(np.int64), "tail": tail.view(np.int64), "row": place[0], "start": place[1], "copies": count}
-    return describe
-
-
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, start, n): the next n windows of ``length`` bytes from start occur elsewhere too.
 
@@ -46,13 +32,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spec = Windows(byte_units, length, length // 2, min(8, 1 << (length // 2).bit_length() - 1))
     runs = repeated_runs(docs, spec)
-    suffixes = reliable_checkpoint(open_windows(docs, runs, _suffixes(length), spec, "head long, tail long, row long, start long, copies long"))
-    live = suffixes.where("copies > 0")
-    equal = live.groupBy("head", "tail").agg(F.sum("copies").alias("total")).where("total > 1").select("head", "tail")
-    one = F.lit(1).cast("long").alias("n")
-    return (runs.where("total > 1").select("row", "start", "n")
-            .union(live.join(equal, ["head", "tail"]).select("row", "start", one))
-            .union(suffixes.where("copies = 0").select("row", "start", one)))
+    blocks = shorter_runs(docs, runs, spec, BLOCK)
+    every = runs.union(blocks).union(shorter_runs(docs, blocks, spec, 1))
+    return every.where("total > 1").select("row", "start", "n")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
