@@ -306,7 +306,7 @@ def _plausible(kind: str, found: str) -> bool:
     digits = len(_digits(found))
     if found != found.strip() or "\n" in found:
         return False
-    return {"email": "@" in found and "." in found, "ip": _valid("ip", found) and found.count(".") == 3 and digits >= 4,
+    return {"email": "@" in found and "." in found, "ip": bool(_PATTERNS["ip"].fullmatch(found)) and _valid("ip", found),
             "card": 16 <= digits <= 19 and _luhn(_digits(found)), "phone": 8 <= digits <= 15}[kind]
 
 

@@ -38,25 +38,23 @@ class LabelModel:
 
     def __init__(self, votes: np.ndarray, rounds: int = 30, prior: float = 0.1):
         """votes: (text, voter) of 0 and 1. ``prior`` is the share of toxic texts at the start."""
-        n = len(votes)
-        centred = votes - votes.mean(axis=0)
+        n, fired = len(votes), votes.any(axis=1)
+        centred = votes[fired] - votes[fired].mean(axis=0) if fired.any() else votes
         spread = np.sqrt((centred**2).mean(axis=0)) + 1e-9
-        fired = votes.any(axis=1)
-        self.correlation = np.abs((votes[fired] - votes[fired].mean(axis=0)).T @ (votes[fired] - votes[fired].mean(axis=0)) / max(fired.sum(), 1) / np.outer(spread, spread)) if fired.any() else np.eye(votes.shape[1])
+        self.correlation = centred.T @ centred / max(len(centred), 1) / np.outer(spread, spread)
         # Voters that always fire together share one vote between them.
         self.own = 1 / np.maximum(1.0, (np.clip(self.correlation, 0, 1) ** 2).sum(axis=1))
         chance = np.where(fired, 0.9, prior / 10)
         for _ in range(rounds):
-            toxic, clean = chance.sum() + 2, n - chance.sum() + 2
-            self.hit, self.false = (chance @ votes + 0.1) / toxic, ((1 - chance) @ votes + 0.02) / clean
-            self.prior = float(np.clip(chance.mean(), 0.001, 0.9))
+            toxic = chance.sum() + 2
+            self.hit, self.false = (chance @ votes + 0.1) / toxic, ((1 - chance) @ votes + 0.1) / (n - toxic + 4)
+            self.prior = float(np.clip(chance.mean(), 0.001, 0.5))
             chance = self.posterior(votes)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Chance that each text is toxic, given its votes."""
-        fires = np.log(self.hit / self.false) * self.own
-        silent = np.log((1 - np.minimum(self.hit, 0.99)) / (1 - np.minimum(self.false, 0.99))) * self.own
-        return 1 / (1 + np.exp(-np.clip(votes @ fires + (1 - votes) @ silent + np.log(self.prior / (1 - self.prior)), -30, 30)))
+        """Chance that each text is toxic, given its votes. A silent voter abstains; if all do, the text is likely clean."""
+        weight = votes @ (np.log(self.hit / self.false) * self.own) + np.log(self.prior / (1 - self.prior))
+        return np.where(votes.any(axis=1), 1 / (1 + np.exp(-np.clip(weight, -30, 30))), self.prior / 10)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
