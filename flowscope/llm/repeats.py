@@ -143,7 +143,7 @@ def repeated_runs(docs: DataFrame, spec: Windows) -> DataFrame:
     """Settle all windows of the documents (row, id, text) in their longest runs."""
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, texts = batch.column(0).to_numpy(zero_copy_only=False), text_bytes(batch.column(1))
-        for part in passes(map(len, texts), 1_500_000):
+        for part in passes(map(len, texts), 1_000_000):
             order = np.argsort(rows[part], kind="stable")
             units, bounds = spec.units([texts[part][i] for i in order.tolist()])
             if np.diff(bounds).max() >= spec.length:
@@ -159,7 +159,7 @@ def open_windows(docs: DataFrame, runs: DataFrame, spec: Windows, describe: Call
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, texts, runs = batch.column(0).to_numpy(zero_copy_only=False), unpacked(batch.column(1)), batch.column(2).to_pylist()
-        for part in passes(map(len, texts), 1_500_000):
+        for part in passes(map(len, texts), 1_000_000):
             order = np.argsort(rows[part], kind="stable") + part.start
             units, bounds = spec.units([texts[i] for i in order.tolist()])
             spans = [(bounds[i] + r["start"], r["n"], bounds[i] + r["anchor"]) for i, j in enumerate(order.tolist()) for r in sorted(runs[j], key=lambda r: r["start"])]

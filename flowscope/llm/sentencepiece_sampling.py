@@ -105,12 +105,14 @@ class PieceLattice:
             depth += 1
         bare = np.flatnonzero(shares[:, 0] == 0)
         shares[bare, 0], pieces[bare, 0] = self.byte_weight, -1 - chars[bare]
-        reach = np.ones(len(chars))
+        reach, origin = np.ones(len(chars)), np.ones(len(words))
         for end in range(size[0]):
             n, here = active[end], slice(cell[end], cell[end] + active[end])
             ways = shares[here].astype(float)
             for k in range(1, min(end, self.longest) + 1):
                 ways[:, k - 1] *= reach[cell[end - k]:cell[end - k] + n]
+            if end < self.longest:
+                ways[:, end] *= origin[:n]
             total = ways.sum(axis=1)
             reach[here] = total
             np.cumsum(ways / total[:, None], axis=1, out=shares[here])
@@ -119,6 +121,7 @@ class PieceLattice:
                 top = np.max([reach[x] for x in recent], axis=0)
                 for x in recent:
                     reach[x] /= top
+                origin[:n] /= top
         return shares, pieces, cell, size
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
@@ -205,7 +208,7 @@ def encode(docs: DataFrame, model_path: str, key_col: str = "doc_id", text_col:
         for batch in batches:
             seeds = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).view(np.uint64)
             texts = [t or "" for t in batch.column(text_at).cast(pa.large_string()).to_pylist()]
-            for part in passes(map(len, texts), 2_000_000):
+            for part in passes(map(len, texts), 1_000_000):
                 ids = lattice.sample(texts[part], seeds[part])
                 sizes = np.array([len(x) for x in ids], np.int64)
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
