@@ -103,8 +103,8 @@ CLASS_RESPONSE = {
     ),
     "Botnet": (
         "Cut command-and-control traffic",
-        ["Block the command-and-control destinations", "Reimage infected hosts",
-         "Hunt for the same beacon pattern across sensors"],
+        ["Cut the hosts off from the controller's addresses", "Rebuild hosts that ran the implant",
+         "Search other sensors for hosts that call out at the same interval"],
     ),
     "DDoS": (
         "Keep the edge available under volumetric load",
@@ -113,7 +113,7 @@ CLASS_RESPONSE = {
     ),
     "DoS": (
         "Keep the targeted platform responsive",
-        ["Throttle the offending sources", "Tune connection and request timeouts",
+        ["Slow down the clients that hold most sessions", "Close idle and half-open sessions sooner",
          "Scale or shield the targeted service"],
     ),
 }
@@ -122,17 +122,31 @@ GENERIC_ACTIONS = ["Review the flow in context", "Confirm with host telemetry",
 # The ten advisory rules: number, id, class tested (None for the two cross-class
 # rules), severity, and our own title.
 RULES = [
-    (1, "R-DDoS-001", "DDoS", "Critical", "Distributed denial of service in progress"),
-    (2, "R-DoS-001", "DoS", "High", "Denial of service against a host"),
-    (3, "R-Scan-001", "PortScan", "Medium", "Port scanning activity"),
-    (4, "R-BF-001", "BruteForce", "High", "Credential brute forcing"),
-    (5, "R-Bot-001", "Botnet", "Critical", "Botnet command-and-control traffic"),
-    (6, "R-Web-001", "WebAttack", "High", "Web application attack"),
-    (7, "R-Inf-001", "Infiltration", "Critical", "Infiltration from inside the network"),
-    (8, "R-Benign-001", "BENIGN", "Informational", "Traffic looks normal"),
-    (9, "R-Unsure-001", None, "Medium", "Low-confidence attack call"),
-    (10, "R-Rate-001", None, "High", "Extreme packet rate"),
+    (1, "R-DDoS-001", "DDoS", "Critical", "Many senders flood one target"),
+    (2, "R-DoS-001", "DoS", "High", "A sender wears a service down"),
+    (3, "R-Scan-001", "PortScan", "Medium", "Host probed for open services"),
+    (4, "R-BF-001", "BruteForce", "High", "Sign-ins tried over and over"),
+    (5, "R-Bot-001", "Botnet", "Critical", "Host answers to a remote controller"),
+    (6, "R-Web-001", "WebAttack", "High", "Hostile requests reach a web application"),
+    (7, "R-Inf-001", "Infiltration", "Critical", "Foothold behind the perimeter"),
+    (8, "R-Benign-001", "BENIGN", "Informational", "Nothing stands out"),
+    (9, "R-Unsure-001", None, "Medium", "Model doubts its own attack verdict"),
+    (10, "R-Rate-001", None, "High", "Packets arrive faster than any normal use"),
 ]
+
+# Our own recommended actions per advisory rule, from what the rule has seen.
+RULE_ACTIONS = {
+    "R-DDoS-001": ["Send the target's traffic through scrubbing", "Ask upstream providers to filter the flood", "Watch the link's load until it settles"],
+    "R-DoS-001": ["Limit sessions per client on the service", "Move real users to a spare instance", "Check the service log for stuck requests"],
+    "R-Scan-001": ["Compare probed ports with what should be open", "Close services that nobody owns", "Watch the scanner's next targets"],
+    "R-BF-001": ["Look for a success among the failed sign-ins", "Lock accounts under attack", "Ask for a second factor"],
+    "R-Bot-001": ["Take the host off the network", "Keep a memory image for analysis", "Look up who else talks to this controller"],
+    "R-Web-001": ["Read the requests in the web server's log", "Filter the attacked path", "Fix the flaw that the requests aim at"],
+    "R-Inf-001": ["Find out how the host was entered", "Change passwords that were used on it", "Check what data has left"],
+    "R-Benign-001": ["No action needed"],
+    "R-Unsure-001": ["Have an analyst confirm the class", "Label the flow for the next training run"],
+    "R-Rate-001": ["Confirm the rate on the switch", "Limit the sender if no transfer was planned"],
+}
 RULE_IDS = [r[1] for r in RULES]
 
 # Packet-rate threshold of rule 10 and the threshold classifier.

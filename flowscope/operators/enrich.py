@@ -82,6 +82,8 @@ def locate_addresses(df: DataFrame, ranges: DataFrame, addr_col: str = "src_addr
     return matched.select(*out)
 
 
+ORIGIN_TYPES = {"addr_num": "bigint", "country": "string", "iso": "string", "lat": "double", "lon": "double", "asn": "string"}
+
 ENRICHED_COLUMNS = [
     "flow_id", "predicted_class", "confidence", "severity", "top_rule_id", "advisory_title", "mitre_id",
     "mitre_technique", "tactic", "kill_chain_stage", "country", "iso", "lat", "lon", "asn", "dest_port",
@@ -89,14 +91,18 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich_flows(scored: DataFrame, ranges: DataFrame) -> DataFrame:
+def enrich_flows(scored: DataFrame, ranges: DataFrame | None) -> DataFrame:
     """Scored flows to enriched flows: top advisory, class context, origin and service.
 
     Returns the enriched columns plus the working columns later steps need
-    (unrounded confidence, advisories, sensor, ts, raw features).
+    (unrounded confidence, advisories, sensor, ts, raw features). Without ``ranges``
+    the origin columns are null and nothing is joined.
     """
     advised = with_advisories(scored)
-    located = locate_addresses(advised, ranges)
+    if ranges is None:
+        located = advised.select("*", *[F.lit(None).cast(t).alias(c) for c, t in ORIGIN_TYPES.items()])
+    else:
+        located = locate_addresses(advised, ranges)
     cls = F.col("predicted_class")
     benign = cls == F.lit(BENIGN)
     first = F.try_element_at(F.col("advisories"), F.lit(1))

@@ -19,12 +19,12 @@ FLOW_CONTEXT = ["sensor", "source_file", "ts", "received_at", "src_addr", "src_p
 def copies_once(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop repeated rows of a table whose rows sharing ``keys`` are exact copies.
 
-    One shuffle hash-partitions the rows by the key; ``distinct`` then runs as a
-    hash aggregate inside each partition (no sort, no second shuffle), and the
-    result stays partitioned by the key, so a following join or aggregate on it
-    reuses that partitioning.
+    Any copy serves, so each column is taken from one of them. Unlike ``distinct``, this lets
+    Spark drop the columns that a job doesn't use before the shuffle. The result stays
+    partitioned by the key, so a following join or aggregate on it reuses that partitioning.
     """
-    return df.repartition(*keys).distinct()
+    others = [F.first(c).alias(c) for c in df.columns if c not in keys]
+    return df.repartition(*keys).groupBy(*keys).agg(*others).select(*df.columns) if others else df.distinct()
 
 
 def distinct_flows(flow_log: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowscope.catalog import CLASS_RESPONSE, GENERIC_ACTIONS
 from flowscope.functions.severity import defcon_level, threat_raw, threat_score
-from flowscope.operators.triage import advisory_reason
+from flowscope.operators.triage import advisory_reason, recommended_actions
 
 ALERT_KEY = ["run_id", "flow_index", "advisory_pos"]
 ALERT_COLUMNS = [
@@ -31,11 +30,7 @@ def alert_rows(advised: DataFrame, run_id: str, run_time: dt.datetime, skip_info
 
     Times start at the run time and increase with flow_index, then position.
     """
-    pairs = []
-    for k, (_, acts) in CLASS_RESPONSE.items():
-        pairs += [F.lit(k), F.array(*[F.lit(a) for a in acts])]
-    actions = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("predicted_class")),
-                         F.array(*[F.lit(a) for a in GENERIC_ACTIONS]))
+    actions = recommended_actions(F.col("_a.rule_id"), F.col("predicted_class"))
     rows = advised.select(
         "*", F.posexplode("advisories").alias("_pos", "_a")
     )
@@ -64,7 +59,7 @@ def alert_rows(advised: DataFrame, run_id: str, run_time: dt.datetime, skip_info
     )
 
 
-def append_alerts(alerts: DataFrame, history_path: str) -> DataFrame:
+def append_alerts(alerts: DataFrame, history_path: str, run_id: str | None = None) -> DataFrame:
     """Append alerts whose key is not yet in the history; return exactly the rows appended.
 
     The history is partitioned by the UTC date of ts_utc. New rows are found by a
@@ -76,6 +71,8 @@ def append_alerts(alerts: DataFrame, history_path: str) -> DataFrame:
     spark = alerts.sparkSession
     if _path_exists(spark, history_path):
         existing = spark.read.parquet(history_path).select(*ALERT_KEY)
+        if run_id is not None:  # alerts of one run only need that run's part of the history
+            existing = existing.filter(F.col("run_id") == F.lit(run_id))
         fresh = alerts.join(existing, ALERT_KEY, "left_anti")
     else:
         fresh = alerts
@@ -105,6 +102,16 @@ def append_audit(spark: SparkSession, audit_path: str, operator_id: str, action_
     ).write.mode("append").parquet(audit_path)
 
 
+def append_audit_once(spark: SparkSession, audit_path: str, operator_id: str, action_type: str, target: str,
+                      details: dict, when: dt.datetime) -> None:
+    """Append an audit action unless the log already has one of its type for the same target."""
+    if _path_exists(spark, audit_path):
+        logged = spark.read.parquet(audit_path).filter((F.col("action_type") == action_type) & (F.col("target") == target))
+        if not logged.isEmpty():
+            return
+    append_audit(spark, audit_path, operator_id, action_type, target, details, when)
+
+
 def _since(df: DataFrame, since) -> DataFrame:
     return df if since is None else df.filter(F.col("ts_utc") > F.lit(since).cast("timestamp"))
 

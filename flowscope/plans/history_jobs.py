@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,14 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_append(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, history_path: str | None = None,
                  run_time: dt.datetime | None = None, skip_informational: bool = True) -> DataFrame:
-    """Append the run's advisories to the alert history once; return the rows this call appended."""
-    history_path = history_path or work_dir(spark, "alert-history") + "/alert_history"
+    """Append the run's advisories to the alert history once; return the rows this call appended.
+
+    Without a ``history_path``, all calls for one tables folder share a history in the working folder.
+    """
+    shared = f"alert-history-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    history_path = history_path or work_dir(spark, shared, unique=False) + "/alert_history"
     alerts = history.alert_rows(advised(spark, tables_dir, run_id), run_id, run_time or _now(), skip_informational)
-    return history.append_alerts(alerts, history_path)
+    return history.append_alerts(alerts, history_path, run_id)
 
 
 def export_stix(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None,
@@ -91,7 +96,7 @@ def export_json(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
     """Write enriched attack records as JSON Lines plus a one-row manifest; return the records read back."""
     out_dir = out_dir or work_dir(spark, "export-json")
     rows = export.attack_rows(enriched(spark, tables_dir, run_id), include_benign).select(*ENRICHED_COLUMNS)
-    rows.write.mode("errorifexists").json(f"{out_dir}/alerts")
+    rows.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{out_dir}/alerts")
     schema = rows.schema
     records = spark.read.schema(schema).json(f"{out_dir}/alerts")
     manifest = records.agg(F.count(F.lit(1)).alias("alert_count")).select(

@@ -10,13 +10,14 @@ the cluster's shared working area — and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.catalog import DEFAULT_RUN, FEATURES
 from flowscope.operators import compliance, history, posture, rules, triage
-from flowscope.operators.enrich import ENRICHED_COLUMNS, enrich_flows
+from flowscope.operators.enrich import ENRICHED_COLUMNS, class_context, enrich_flows
 from flowscope.operators.flows import run_scores, scored_flows
 from flowscope.session import table, work_dir
 from flowscope.operators.flows import copies_once
@@ -36,6 +37,17 @@ def enriched(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) ->
     return enrich_flows(scored(spark, tables_dir, run_id), table(spark, tables_dir, "origin_ranges"))
 
 
+def unlocated(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Enriched flows without origins, for jobs that don't ask where a flow came from."""
+    return enrich_flows(scored(spark, tables_dir, run_id), None)
+
+
+def classified(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """The run's scores with the ATT&CK and kill-chain context of their class; no flow is read."""
+    scores = run_scores(table(spark, tables_dir, "detector_scores"), run_id).select("flow_id", "predicted_class")
+    return scores.select("*", *[class_context(F.col("predicted_class"), c).alias(c) for c in ["tactic", "kill_chain_stage"]])
+
+
 # ---------------------------------------------------------------- main batch job
 
 
@@ -43,27 +55,26 @@ def batch_triage(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN
                  run_time: dt.datetime | None = None, operator_id: str = "batch-service") -> DataFrame:
     """Enrich a run, write the enriched table, log its alerts once, and audit the run.
 
-    The enriched table is partitioned by run_id; each run's partition is written once. Alerts
-    are appended idempotently by (run, flow, position); one audit action records
-    the run. Returns the enriched flows read back from the written table.
+    The enriched table is partitioned by run_id. A rerun adds the flows that have been scored
+    since, and those that an unfinished write left out; it never repeats one. Alerts are
+    appended once per (run, flow, position), and one audit action records the run. Returns the
+    run's enriched flows read back from the written table.
     """
     out_dir = out_dir or work_dir(spark, "batch-triage")
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rich = enriched(spark, tables_dir, run_id)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    rich = enriched(spark, tables_dir, run_id).select(
+        *ENRICHED_COLUMNS, "advisories", "confidence_raw", "sensor", "ts", "flow_packets_s", "flow_bytes_s",
+        "destination_port", "syn_flag_count", "total_fwd_packets", "idle_mean", "active_mean", F.lit(run_id).alias("run_id"))
     enriched_path = f"{out_dir}/enriched_flows"
-    # A run's enriched rows follow from its inputs, so a rerun keeps the partition
-    # already written instead of replacing it.
-    if not history._path_exists(spark, f"{enriched_path}/run_id={run_id}"):
-        (
-            rich.select(*ENRICHED_COLUMNS, "advisories", "confidence_raw", "sensor", "ts", "flow_packets_s",
-                        "flow_bytes_s", "destination_port", "syn_flag_count", "total_fwd_packets", "idle_mean",
-                        "active_mean", F.lit(run_id).alias("run_id"))
-            .write.mode("append").partitionBy("run_id").parquet(enriched_path)
-        )
-    written = spark.read.parquet(enriched_path).filter(F.col("run_id") == F.lit(run_id))
-    history.append_alerts(history.alert_rows(written, run_id, run_time), f"{out_dir}/alert_history")
-    history.append_audit(spark, f"{out_dir}/audit_actions", operator_id, "BATCH_TRIAGE", run_id,
-                         {"run_id": run_id, "enriched_path": enriched_path}, run_time)
+
+    def of_run() -> DataFrame:
+        return spark.read.schema(rich.schema).parquet(enriched_path).filter(F.col("run_id") == F.lit(run_id))
+    fresh = rich.join(of_run().select("flow_id"), "flow_id", "left_anti") if history._path_exists(spark, enriched_path) else rich
+    fresh.write.mode("append").partitionBy("run_id").parquet(enriched_path)
+    written = of_run()
+    history.append_alerts(history.alert_rows(written, run_id, run_time), f"{out_dir}/alert_history", run_id)
+    history.append_audit_once(spark, f"{out_dir}/audit_actions", operator_id, "BATCH_TRIAGE", run_id,
+                              {"run_id": run_id, "enriched_path": enriched_path}, run_time)
     return written.select(*ENRICHED_COLUMNS)
 
 
@@ -120,27 +131,27 @@ def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severity_counts(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
                     include_info: bool = False) -> DataFrame:
-    return posture.severity_counts(enriched(spark, tables_dir, run_id), include_info)
+    return posture.severity_counts(unlocated(spark, tables_dir, run_id), include_info)
 
 
 def threat_score(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, total: int | None = None) -> DataFrame:
-    return posture.threat_score_table(enriched(spark, tables_dir, run_id), total)
+    return posture.threat_score_table(unlocated(spark, tables_dir, run_id), total)
 
 
 def sensor_daily_posture(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return posture.sensor_daily_posture(enriched(spark, tables_dir, run_id))
+    return posture.sensor_daily_posture(unlocated(spark, tables_dir, run_id))
 
 
 def technique_inventory(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return posture.technique_inventory(enriched(spark, tables_dir, run_id))
+    return posture.technique_inventory(classified(spark, tables_dir, run_id))
 
 
 def tactic_class_matrix(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return posture.tactic_class_matrix(enriched(spark, tables_dir, run_id))
+    return posture.tactic_class_matrix(classified(spark, tables_dir, run_id))
 
 
 def kill_chain_funnel(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return posture.kill_chain_funnel(enriched(spark, tables_dir, run_id))
+    return posture.kill_chain_funnel(classified(spark, tables_dir, run_id))
 
 
 def origin_rollup(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -152,11 +163,11 @@ def attack_paths(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN
 
 
 def campaign_timeline(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, bins: int = 8) -> DataFrame:
-    return posture.campaign_timeline(enriched(spark, tables_dir, run_id), bins)
+    return posture.campaign_timeline(unlocated(spark, tables_dir, run_id), bins)
 
 
 def attack_surface(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, limit: int = 12) -> DataFrame:
-    return posture.attack_surface(enriched(spark, tables_dir, run_id), limit)
+    return posture.attack_surface(unlocated(spark, tables_dir, run_id), limit)
 
 
 def remediation_plan(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -189,12 +200,9 @@ def event_feed(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN,
 
 
 def case_board(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """Build and write the run's case board; return it read back, in board order."""
-    out_dir = out_dir or work_dir(spark, "case-board")
-    board = triage.case_board(enriched(spark, tables_dir, run_id))
-    path = f"{out_dir}/case_board/run_id={run_id}"
-    if not history._path_exists(spark, f"{path}/_SUCCESS"):
-        board.coalesce(1).write.mode("errorifexists").parquet(path)
+    """Build the run's case board from its scores as they are now and write it; return it read back, in board order."""
+    path = f"{out_dir or work_dir(spark, 'case-board')}/case_board/{uuid.uuid4().hex}"
+    triage.case_board(enriched(spark, tables_dir, run_id)).coalesce(1).write.parquet(path)
     return triage.order_case_board(spark.read.parquet(path))
 
 
