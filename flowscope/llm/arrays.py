@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one numpy pass handles; longer single texts form a pass of their own.
@@ -129,3 +130,14 @@ def map_batches(df: DataFrame, run: Callable[[pa.RecordBatch], Iterable[pa.Recor
 def schema_with(df: DataFrame, columns: str) -> StructType:
     """The frame's schema followed by more columns, given as in SQL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
+
+
+def bounded_sample(df: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, those first in the order of their hash; the same ones on every run.
+
+    Rows far down that order are left out before the sort, so that what reaches the sort doesn't
+    grow with the table.
+    """
+    share = min(1.0, 1.2 * (most + 100) / max(df.count(), 1))
+    place = F.xxhash64(*df.columns)
+    return df.where(place <= int(-2**63 + share * (2**64 - 2**12))).orderBy(place, *df.columns).limit(most)

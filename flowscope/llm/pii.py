@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import map_batches, schema_with
+from flowscope.llm.arrays import bounded_sample, map_batches, schema_with
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -249,7 +249,7 @@ def train(docs: DataFrame, text_col: str = "text", max_documents: int = 4000) ->
     Training uses at most ``max_documents`` documents, those first in hash order.
     """
     likely = docs.select(F.col(text_col).alias("text")).where("text rlike '[0-9@]' and length(text) < 20000")
-    texts = [r.text for r in likely.orderBy(F.xxhash64("text"), "text").limit(max_documents).collect()]
+    texts = [r.text for r in bounded_sample(likely, max_documents).collect()]
     chars, tags = training_windows(texts)
     return Tagger.new().fit(chars, tags) if len(chars) and tags.any() else None
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import map_batches, mix, passes, schema_with, text_bytes, window_hashes, word_hashes
+from flowscope.llm.arrays import bounded_sample, map_batches, mix, passes, schema_with, text_bytes, window_hashes, word_hashes
 
 REPEAT_WORDS = 5
 MAX_LABELLED = 20_000
@@ -157,7 +157,7 @@ def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float
 def fit(labelled: DataFrame, label_col: str = "quality") -> list[Rule]:
     """Learn rules from statistics with a label (1 good, 0 bad), at most MAX_LABELLED rows in hash order."""
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).alias("label"), *(F.expr(x).alias(k) for k, x in FEATURES.items()))
-    table = rows.orderBy(F.xxhash64(*FEATURES, "label"), *FEATURES, "label").limit(MAX_LABELLED).toArrow()
+    table = bounded_sample(rows, MAX_LABELLED).toArrow()
     values = {k: table[k].to_numpy() for k in FEATURES}
     return learn_rules(values, table["label"].to_numpy() == 0) if table.num_rows else []
 

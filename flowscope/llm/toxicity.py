@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import map_batches, schema_with
+from flowscope.llm.arrays import bounded_sample, map_batches, schema_with
 from flowscope.session import reliable_checkpoint
 
 BEGINNINGS = (4, 5, 6)
@@ -73,7 +73,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     text the constant alone says that everything is clean.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sample = reliable_checkpoint(rows.orderBy(F.xxhash64("text"), "text", "toxic").limit(MAX_LABELLED)
+    sample = reliable_checkpoint(bounded_sample(rows, MAX_LABELLED)
                                  .withColumn("place", F.monotonically_increasing_id()).repartition("place").drop("place"))
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not size.get(1) or not size.get(0):
