@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowscope.catalog import CLASS_RESPONSE, GENERIC_ACTIONS, RULE_ACTIONS
 from flowscope.operators import triage
+from flowscope.operators.quantiles import bucket_of, exact_quantiles
 from flowscope.plans import history_jobs, run_jobs
 from flowscope.streaming import flows as streams
 
@@ -96,3 +97,13 @@ def test_actions_come_from_the_rule_then_the_class_then_all(spark):
 def test_incident_evidence_names_its_source(spark, small):
     for r in run_jobs.incident_evidence(spark, small, limit=20).collect():
         assert r.action_source == "advisory" and r.actions == RULE_ACTIONS[r.rule_id]
+
+
+def test_heavy_tailed_values_spread_over_buckets(spark):
+    values = spark.range(20_000).select((F.exp(F.randn(3) * 5) * F.when(F.col("id") % 5 == 0, -1).otherwise(1)).alias("v")).persist()
+    low, high = values.agg(F.min("v"), F.max("v")).first()
+    largest = values.groupBy(bucket_of(F.col("v"), F.lit(low), F.lit(high), 65536)).count().agg(F.max("count")).first()[0]
+    assert largest < 100
+    found = exact_quantiles(values, [], "v", {"p10": 0.1, "median": 0.5}).first()
+    want = values.agg(F.percentile("v", F.array(F.lit(0.1), F.lit(0.5)))).first()[0]
+    assert [found.p10, found.median] == pytest.approx(want)
