@@ -164,3 +164,19 @@ def audit_summary(audit_actions: DataFrame) -> DataFrame:
     ).filter((F.col("_g") == 1) | F.col("action_type").isNotNull()).select(
         "action_type", F.col("actions").cast("bigint"), F.col("operators").cast("bigint"), "first_ts", "last_ts"
     )
+
+
+def split_repeated_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(each advisory once with its number of copies, the copies with the id of the alert kept).
+
+    Alerts of one run, flow and rule log the same advisory; the earliest one stays. Alerts
+    without a flow can't be told apart, so all of them stay.
+    """
+    key = ["run_id", "flow_index", "rule_id"]
+    logged = Window.partitionBy(*key).orderBy("ts_utc", "id")
+    known = alerts.filter("flow_index IS NOT NULL").select(
+        "*", F.row_number().over(logged).alias("_place"), F.first("id").over(logged).alias("kept_id"),
+        (F.count(F.lit(1)).over(Window.partitionBy(*key)) - 1).alias("copies"))
+    first = known.filter("_place = 1").select(*alerts.columns, "copies")
+    unknown = alerts.filter("flow_index IS NULL").select("*", F.lit(0).cast("bigint").alias("copies"))
+    return first.unionByName(unknown), known.filter("_place > 1").drop("_place", "copies")

@@ -9,6 +9,7 @@ from flowscope.functions.numeric import round_half_up
 from flowscope.functions.severity import severity_rank
 from flowscope.operators.quantiles import exact_quantiles
 from flowscope.operators.flows import copies_once
+from flowscope.session import reliable_checkpoint
 
 LOW_CONFIDENCE, HIGH_ENTROPY, NEAR_TIE = 0.65, 0.45, 0.20
 
@@ -127,3 +128,39 @@ def review_queue(uncertainty: DataFrame, severities: DataFrame, limit: int = 50)
     top = scored.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "flow_id",
                       "predicted_class", "severity", "confidence", "entropy", "margin", "risk", "review_reason")
+
+
+def run_drift(base: DataFrame, new: DataFrame, share_limit: float = 0.05, confidence_limit: float = 0.10) -> DataFrame:
+    """Shift of class mix and median confidence between two runs, over the flows that both scored.
+
+    One row per class that either run names, and one with class ALL. A shift of at least its
+    limit counts as drift; ALL has also drifted if any class has. Without common flows, no rows.
+    """
+    near = 1e-9  # shifts are differences of doubles: one that equals the limit must not miss it
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("flow_id", F.struct("predicted_class", "confidence").alias(name))
+    pairs = reliable_checkpoint(side(base, "base").join(side(new, "new"), "flow_id"))
+    b, n = F.col("base.predicted_class"), F.col("new.predicted_class")
+
+    mix = pairs.groupBy(b.alias("b"), n.alias("n")).agg(F.count(F.lit(1)).alias("c"))
+    none, c = F.lit(0).cast("bigint"), F.col("c")
+    def row(cls: F.Column, in_base: F.Column, in_new: F.Column, kept: F.Column) -> F.Column:
+        return F.struct(cls.alias("class"), in_base.alias("base_flows"), in_new.alias("new_flows"), kept.alias("kept"))
+    same = F.when(F.col("b") == F.col("n"), c).otherwise(none)
+    counts = mix.select(F.inline(F.array(row(F.col("b"), c, none, same), row(F.col("n"), none, c, none),
+                                         row(F.lit("ALL"), c, c, same)))).groupBy("class").agg(
+        *[F.sum(x).alias(x) for x in ["base_flows", "new_flows", "kept"]])
+
+    def medians(name: str) -> DataFrame:
+        values = pairs.select(F.explode(F.array(F.col(f"{name}.predicted_class"), F.lit("ALL"))).alias("class"),
+                              F.col(f"{name}.confidence").alias("confidence"))
+        return exact_quantiles(values, ["class"], "confidence", {f"{name}_confidence": 0.5}).drop("n")
+    shifts = counts.join(medians("base"), "class", "left").join(medians("new"), "class", "left")
+    every = Window.partitionBy(F.lit(1))  # one row per class
+    shifts = shifts.withColumn("share_shift", (F.col("new_flows") - F.col("base_flows")) / F.max("base_flows").over(every)) \
+        .withColumn("confidence_shift", F.col("new_confidence") - F.col("base_confidence"))
+    own = (F.abs("share_shift") >= share_limit - near) | F.coalesce(
+        F.abs("confidence_shift") >= confidence_limit - near, F.lit(False))
+    shifts = shifts.withColumn("own", own).withColumn("any", F.max("own").over(every))
+    return shifts.select("class", "base_flows", "new_flows", "kept", "share_shift", "base_confidence", "new_confidence",
+                         "confidence_shift", F.when(F.col("class") == "ALL", F.col("any")).otherwise(F.col("own")).alias("drifted"))
