@@ -23,6 +23,7 @@ from flowscope.llm import (
     suffix_dedup,
     toxicity,
 )
+from flowscope.llm.arrays import bounded_sample
 from flowscope.session import table
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -38,6 +39,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Documents of at most ``most`` labels. Only these labels travel, so no text is shuffled."""
+    return docs.join(F.broadcast(bounded_sample(labels, most)), "doc_id")
+
+
 def sampled_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document as sampled SentencePiece ids, and whether they decode to the same text."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -48,8 +54,8 @@ def sampled_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from training."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    weights = toxicity.fit(docs.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where((_fold(5) != 0) & F.col("toxic").isin(0, 1))
+    weights = toxicity.fit(_labelled(docs, labels, toxicity.MAX_LABELLED).select("text", "toxic"))
     return toxicity.score_toxicity(docs, weights).select("doc_id", "held_out", "score", "predicted")
 
 
