@@ -84,10 +84,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document, and whether base limits and learned rules keep it."""
-    statistics = quality_rules.with_statistics(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    labelled = quality_rules.with_statistics(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
-    judged = quality_rules.judge(statistics, quality_rules.fit(labelled))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where(F.col("quality").isin(0, 1))
+    labelled = quality_rules.with_statistics(_labelled(docs, labels, quality_rules.MAX_LABELLED))
+    judged = quality_rules.judge(quality_rules.with_statistics(docs), quality_rules.fit(labelled))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
