@@ -24,6 +24,8 @@ from flowscope.session import reliable_checkpoint
 
 BEGINNINGS = (4, 5, 6)
 MAX_LABELLED, MAX_VOTERS, MAX_FEATURES = 20_000, 400, 4_000
+#: Log-likelihood gain a feature needs; by chance, fewer than one in 20,000 features reach it.
+MIN_EVIDENCE = 10.0
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -73,14 +75,18 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     text the constant alone says that everything is clean.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sample = reliable_checkpoint(bounded_sample(rows, MAX_LABELLED)
-                                 .withColumn("place", F.monotonically_increasing_id()).repartition("place").drop("place"))
+    # Copies of one toxic text would make each of its rare words look telling.
+    sample = reliable_checkpoint(bounded_sample(rows, MAX_LABELLED).groupBy("text").agg(F.max("toxic").alias("toxic")))
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not size.get(1) or not size.get(0):
         return {"": 5.0 if size.get(1) else -5.0}
     counted = sample.mapInArrow(_count_features, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     lift = F.log((F.col("toxic") + 0.1) / size[1]) - F.log((F.col("clean") + 0.5) / size[0])
-    telling = counted.where("toxic + clean >= 3").withColumn("lift", lift)
+    share = size[1] / (size[0] + size[1])
+    texts = F.col("toxic") + F.col("clean")
+    evidence = sum((F.when(F.col(x) > 0, F.col(x) * F.log(F.col(x) / (texts * expected))).otherwise(0.0)
+                    for x, expected in (("toxic", share), ("clean", 1 - share))), F.lit(0.0))
+    telling = counted.withColumn("lift", lift).where(evidence > MIN_EVIDENCE)
     best = telling.where("lift > 3").orderBy(F.desc(F.col("lift") * F.sqrt("toxic")), F.length("feature"), "feature").limit(MAX_VOTERS)
     voters = [r.feature for r in best.select("feature").collect()]
     strong = telling.orderBy(F.desc(F.abs("lift") * F.sqrt(F.col("toxic") + F.col("clean") / 10)), "feature").limit(MAX_FEATURES)
