@@ -179,6 +179,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int"))[""] < 0
 
 
+def test_few_labels_dont_turn_chance_words_against_clean_texts(spark):
+    rng = random.Random(7)
+    # Invented words; one stands for an insult. Long texts share many rare words by chance.
+    words = ["".join(rng.choice("abdeglmnoprstu") for _ in range(7)) for _ in range(1500)]
+
+    def say(toxic):
+        return " ".join(rng.choices(words, k=150) + ["grobnak"] * toxic)
+    copied = say(1)
+    train = [(say(i % 7 == 0), int(i % 7 == 0)) for i in range(300)] + [(copied, 1)] * 20
+    weights = toxicity.fit(spark.createDataFrame(train, "text string, toxic int"))
+    rows = [(say(i % 2), i % 2) for i in range(100)] + [(copied.replace("grobnak", ""), 0)]
+    found = toxicity.score_toxicity(spark.createDataFrame(rows, "text string, want int"), weights).collect()
+    assert [r.predicted for r in found] == [r.want for r in found]
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body class="home"><nav><ul><li><a href="/a">Menu</a></ul></nav>
     <div class="cookie-notice">We use <b>cookies</b></div><article><h1>Head &amp; tail</h1><p>One<br>two  &lt;three&gt;<script>var x = "</p>";</script>
