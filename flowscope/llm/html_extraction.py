@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from flowscope.llm.arrays import map_batches, schema_with
 
 WINDOW = 3
-#: Characters in a window that count as a surge on pages that don't mark their article.
+#: Characters in a window that count as a surge; each line of a marked article weighs as much more.
 SURGE = 80
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
@@ -36,12 +36,12 @@ _BLOCKS = {
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-def _lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
-    """(text, inside a marked article) of every line, furniture being empty; whether an article is marked."""
+def _lines(html: str) -> list[tuple[str, bool]]:
+    """(text, inside a marked article) of every line, furniture being empty."""
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     skipped = article = 0  # open elements inside furniture; open article elements
-    skip_tag, marked, at = "", False, 0
+    skip_tag, at = "", 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -85,20 +85,19 @@ def _lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
                 skipped, skip_tag = 1, tag
             elif tag in ("article", "main"):
                 article += 1
-                marked = True
     if not skipped:
         end_line()
-    return lines, marked
+    return lines
 
 
 def main_text(html: str | None) -> str:
     """The page's main text, blocks joined by an empty line; empty for null and for pages without any."""
     if not html:
         return ""
-    lines, marked = _lines(html)
-    length = [len(text) if inside or not marked else 0 for text, inside in lines]
+    lines = _lines(html)
+    length = [len(text) + SURGE * inside for text, inside in lines]
     total = [sum(length[i:i + WINDOW]) for i in range(len(length))]
-    surge = 1 if marked else min(SURGE, max(total, default=0)) or 1
+    surge = min(SURGE, max(total, default=0)) or 1
     kept, i = [], 0
     while i < len(length):
         if not length[i]:

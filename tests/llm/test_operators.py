@@ -205,6 +205,14 @@ def test_main_text_of_pages(spark):
     assert [(r.text, r.n_chars) for r in found] == [(x, len(x)) for x in (want, "", "", "", "Plain text")]
 
 
+STORY = "A sentence of the story that goes on for quite a while. " * 5
+
+
+def test_main_text_outside_marked_articles():
+    page = f'<div class="post">{STORY}</div><article class="card">Teaser</article>'
+    assert html_extraction.main_text(page) == f"{STORY.strip()}\n\nTeaser"
+
+
 def test_empty_tables(spark, docs, pieces):
     none = docs.limit(0)
     assert sentencepiece_sampling.encode(none, pieces).count() == 0
