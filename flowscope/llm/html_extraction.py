@@ -9,6 +9,7 @@ this sum surges and ends where it dives to nothing, and all lines between are ke
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,10 +23,19 @@ WINDOW = 3
 SURGE = 80
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|sidebar|"
-    r"aside|menu|nav|navbar|navigation|breadcrumbs?|comments?|disqus|replies|share|sharing|social|related|footer|masthead|contentinfo|search)(?:$|[\s_-])", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORD = (
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|sidebar|"
+    r"aside|menu|nav|navbar|navigation|breadcrumbs?|comments?|disqus|replies|share|sharing|social|related|footer|masthead|contentinfo|search)")
+#: Words that say where a piece of furniture stands or how it looks, as in related-posts or google-ad-slot.
+_SHAPE = (
+    r"(?:area|articles?|bar|block|box|buttons?|container|content|form|google|icons?|inline|inner|item|links?|list|main|media|page|posts?|section|signup|"
+    r"site|slot|stories|thread|top|unit|widget|wrapper)")
+#: A furniture word somewhere in the names; has-sidebar and the like speak of the page around it.
+_NAME_PART = re.compile(rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-]){_WORD}(?:$|[\s_-])", re.I)
+#: A name with nothing else in it.
+_WHOLE_NAME = re.compile(rf"(?:{_SHAPE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_SHAPE}))*", re.I)
+_COMMENTS = re.compile(r"comments?|disqus(?:_thread)?", re.I)
 #: Elements whose content is code, not text.
 _RAW = {"script", "style", "textarea", "title", "xmp", "noscript", "iframe", "noembed", "noframes"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "head", "template", "svg", "math", "button", "select", "dialog", "object", "canvas", "audio", "video"}
@@ -36,27 +46,145 @@ _BLOCKS = {
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
+_IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "template"}
+#: Where a part of a table goes; its start tag ends all that is open inside of that.
+_TABLE_PARTS = {tag: {"table", "template"} for tag in ("caption", "colgroup", "thead", "tbody", "tfoot")}
+_TABLE_PARTS["tr"] = {"thead", "tbody", "tfoot"} | _TABLE_PARTS["tbody"]
+_TABLE_PARTS["td"] = _TABLE_PARTS["th"] = {"tr"} | _TABLE_PARTS["tr"]
+#: Elements whose inside can't end anything outside.
+_WALLS = {"applet", "caption", "html", "marquee", "object", "table", "td", "template", "th"}
+_ENDS_P = _BLOCKS - {"body", "button", "canvas", "audio", "video", "caption", "head", "html", "legend", "math", "object", "select", "svg", "template"} - set(_TABLE_PARTS)
+_ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+_ITEM_WALLS, _P_WALLS, _LI_WALLS = _BLOCKS - {"address", "div", "p"}, _WALLS | {"button"}, _WALLS | {"ul", "ol"}
+
+
+class _Open:
+    """Elements open at one place of a page, outermost first; many end without an end tag."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.roles: list[str] = []
+        self.count: defaultdict[str, int] = defaultdict(int)
+        self.furniture = self.articles = 0
+
+    def push(self, tag: str, role: str = "") -> None:
+        self.tags.append(tag)
+        self.roles.append(role)
+        self._add(tag, role, 1)
+
+    def _add(self, tag: str, role: str, n: int) -> None:
+        self.count[tag] += n
+        self.furniture += n * (role == "furniture")
+        self.articles += n * (role == "article")
+
+    def _remove(self, start: int, end: int | None = None) -> None:
+        for tag, role in zip(self.tags[start:end], self.roles[start:end], strict=True):
+            self._add(tag, role, -1)
+        del self.tags[start:end], self.roles[start:end]
+
+    def _find(self, tags: set[str], walls: set[str] = frozenset()) -> int | None:
+        """Place of the innermost element of these tags that no wall hides."""
+        for tag in tags:
+            if self.count[tag]:
+                break
+        else:
+            return None
+        for i in range(len(self.tags) - 1, -1, -1):
+            if self.tags[i] in tags:
+                return i
+            if self.tags[i] in walls:
+                break
+        return None
+
+    def _end(self, tags: set[str], walls: set[str]) -> None:
+        if (at := self._find(tags, walls)) is not None:
+            self._remove(at)
+
+    def before(self, tag: str) -> None:
+        """End what can't contain a new element of this tag."""
+        if self.count["head"] and tag not in _IN_HEAD:
+            self._end({"head"}, {"template"})
+        if tag in _TABLE_PARTS:
+            if self.count["table"] and (at := self._find(_TABLE_PARTS[tag])) is not None:
+                self._remove(at + 1)
+        elif tag == "a":
+            self.close(tag)
+        elif tag == "button":
+            self._end({"button"}, _WALLS)
+        elif tag in _ENDS_P:
+            self._end({"svg", "math"}, {"foreignobject", "desc", "annotation-xml"})
+            if tag in _ITEMS:
+                self._end(_ITEMS[tag], _ITEM_WALLS)
+            self._end({"p"}, _P_WALLS)
+            if tag in _HEADINGS and self.tags and self.tags[-1] in _HEADINGS:
+                self._remove(-1)
+
+    def close(self, tag: str) -> None:
+        """Apply an end tag; one without an open element does nothing."""
+        if tag in _FORMATTING or tag == "form":  # blocks inside stay open
+            if (at := self._find({tag}, _WALLS if tag != "form" else set())) is not None:
+                self._remove(at, at + 1)
+        elif tag in _TABLE_PARTS or tag == "table":
+            self._end({tag}, {"table", "template"})
+        elif tag in _BLOCKS:
+            self._end(_HEADINGS if tag in _HEADINGS else {tag}, _LI_WALLS if tag == "li" else _WALLS)
+        else:
+            self._end({tag}, _BLOCKS)
+
+
+def _named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether class, role or id call an element furniture.
+
+    Inside an article only whole names count. The ids of sections and text elements are mostly
+    made from their headings, so there they tell little.
+    """
+    for attribute, *values in _NAMES.findall(attributes):
+        names = "".join(values)
+        if attribute.lower() == "id" and tag not in ("div", "ul", "ol", "table"):
+            if tag == "section" and (_COMMENTS if in_article else _WHOLE_NAME).fullmatch(names.strip()):
+                return True
+        elif any(map(_WHOLE_NAME.fullmatch, names.split())) if in_article else _NAME_PART.search(names):
+            return True
+    return False
+
+
+def _role(tag: str, attributes: str, in_article: bool) -> str:
+    """furniture, article, or nothing for any other element."""
+    if tag in ("article", "main"):
+        comment = tag == "article" and any(re.search(r"\bcomment", "".join(values), re.I) for _, *values in _NAMES.findall(attributes))
+        return "furniture" if comment else "article"
+    if tag in _FURNITURE or tag == "header" and not in_article:
+        return "furniture"
+    return "furniture" if attributes and tag not in ("html", "body") and _named_furniture(tag, attributes, in_article) else ""
+
+
 def _lines(html: str) -> list[tuple[str, bool]]:
     """(text, inside a marked article) of every line, furniture being empty."""
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    skipped = article = 0  # open elements inside furniture; open article elements
-    skip_tag, at = "", 0
+    inside, at = _Open(), 0
 
     def end_line() -> None:
+        if not parts:
+            return
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, article > 0))
+            lines.append((text, inside.articles > 0))
 
     while at < len(html):
         token = _TOKEN.search(html, at)
-        if not skipped:
-            parts.append(html[at:token.start()] if token else html[at:])
+        text = html[at:token.start()] if token else html[at:]
+        if inside.tags and inside.tags[-1] == "head" and text.strip():
+            inside.close("head")
+        if not inside.furniture:
+            parts.append(text)
         if not token:
             break
         at = token.end()
-        if token[1] and not skipped:
+        if token[1] and not inside.furniture:
             parts.append(token[1])
         if not token[3]:
             continue
@@ -65,28 +193,22 @@ def _lines(html: str) -> list[tuple[str, bool]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if skipped:
-            if tag == skip_tag:
-                skipped += -1 if closing else 1
-            continue
         if tag in _BLOCKS:
             end_line()
         elif tag == "br":
             parts.append(" ")
         if closing:
-            article -= tag in ("article", "main") and article > 0
-        elif tag not in _EMPTY:
-            named = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))) if token[4] else ""
-            page_header = tag == "header" and not article
-            if tag in _FURNITURE or page_header or named and tag not in ("html", "body", "article", "main") and _FURNITURE_NAME.search(named) \
-                    or tag == "article" and re.search(r"\bcomment", named, re.I):
-                end_line()
-                lines += [("", False)] * WINDOW
-                skipped, skip_tag = 1, tag
-            elif tag in ("article", "main"):
-                article += 1
-    if not skipped:
-        end_line()
+            inside.close(tag)
+            continue
+        inside.before(tag)
+        if tag in _EMPTY or tag in ("svg", "math") and token[4].endswith("/") or tag == "form" and inside.count["form"]:
+            continue
+        role = "" if inside.furniture else _role(tag, token[4], inside.articles > 0)
+        if role == "furniture":
+            end_line()
+            lines += [("", False)] * WINDOW
+        inside.push(tag, role)
+    end_line()
     return lines
 
 

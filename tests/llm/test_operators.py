@@ -213,6 +213,21 @@ def test_main_text_outside_marked_articles():
     assert html_extraction.main_text(page) == f"{STORY.strip()}\n\nTeaser"
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=notice>Cookies<p>Text", "<ul><li class=ad>Buy<li>Text</ul>", "<dl><dt class=ad>Buy<dd>Text</dl>",
+    "<table><tr><td class=ad>Buy<td>Text</table>", "<table><tr class=ad><td>Buy<tr><td>Text</table>", "<div><p class=ad>Buy</div>Text",
+    "<div><span class=ad>Buy</div>Text", "<head><title>T</title><body>Text", "<head><meta charset=utf-8>Text", "<svg/>Text",
+    "<div class=ad><div>Buy</div><p>Now</div>Text", "<div class=has-sidebar>Text</div>", "<a class=ad><h3>Buy</h3></a>Text"])
+def test_furniture_ends_where_html_ends_it(page):
+    assert html_extraction.main_text(page) == "Text"
+
+
+def test_names_inside_articles():
+    page = """<article><h2 id="related-work">Related work</h2><section id="social-impact"><p>Impact</p></section><p class="search-tree">Trees</p>
+    <div class="related-posts">More</div><div class="share">Share</div><section id="comments">No!</section></article><div id="site-footer">Us</div>"""
+    assert html_extraction.main_text(page) == "Related work\n\nImpact\n\nTrees"
+
+
 def test_empty_tables(spark, docs, pieces):
     none = docs.limit(0)
     assert sentencepiece_sampling.encode(none, pieces).count() == 0
