@@ -1,9 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block element gives a line. Furniture (menus, page headers,
-footers, sidebars, notices, adverts, forms, scripts, styles and reader comments) gives empty
-lines. The text lengths of ``WINDOW`` neighbouring lines are summed: the main text starts where
-this sum surges and ends where it dives to nothing, and all lines between are kept in full.
+footers, sidebars, notices, adverts, forms, scripts, styles and reader comments) gives none.
+The text lengths of ``WINDOW`` neighbouring lines are summed: the main text starts where this
+sum first surges and ends where it dives to nothing, and all lines between are kept in full,
+however short. Headings and marked articles are a surge at any length, and lines that lead up
+to a surge without furniture between belong to the text.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from flowscope.llm.arrays import map_batches, schema_with
 
 WINDOW = 3
-#: Characters in a window that count as a surge; each line of a marked article weighs as much more.
+#: Characters in a window that count as a surge.
 SURGE = 80
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
@@ -151,20 +153,22 @@ def _named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _role(tag: str, attributes: str, in_article: bool) -> str:
-    """furniture, article, or nothing for any other element."""
+    """furniture, article (headings too, as they mark text likewise), or nothing for any other element."""
     if tag in ("article", "main"):
         comment = tag == "article" and any(re.search(r"\bcomment", "".join(values), re.I) for _, *values in _NAMES.findall(attributes))
         return "furniture" if comment else "article"
     if tag in _FURNITURE or tag == "header" and not in_article:
         return "furniture"
-    return "furniture" if attributes and tag not in ("html", "body") and _named_furniture(tag, attributes, in_article) else ""
+    if attributes and tag not in ("html", "body") and _named_furniture(tag, attributes, in_article):
+        return "furniture"
+    return "article" if tag in _HEADINGS else ""
 
 
-def _lines(html: str) -> list[tuple[str, bool]]:
-    """(text, inside a marked article) of every line, furniture being empty."""
-    lines: list[tuple[str, bool]] = []
+def _lines(html: str) -> list[tuple[str, bool, int]]:
+    """(text, inside a heading or marked article, pieces of furniture before it) of every line."""
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    inside, at = _Open(), 0
+    inside, at, passed = _Open(), 0, 0
 
     def end_line() -> None:
         if not parts:
@@ -172,7 +176,7 @@ def _lines(html: str) -> list[tuple[str, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, inside.articles > 0))
+            lines.append((text, inside.articles > 0, passed))
 
     while at < len(html):
         token = _TOKEN.search(html, at)
@@ -206,7 +210,7 @@ def _lines(html: str) -> list[tuple[str, bool]]:
         role = "" if inside.furniture else _role(tag, token[4], inside.articles > 0)
         if role == "furniture":
             end_line()
-            lines += [("", False)] * WINDOW
+            passed += 1
         inside.push(tag, role)
     end_line()
     return lines
@@ -217,21 +221,12 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines = _lines(html)
-    length = [len(text) + SURGE * inside for text, inside in lines]
-    total = [sum(length[i:i + WINDOW]) for i in range(len(length))]
-    surge = min(SURGE, max(total, default=0)) or 1
-    kept, i = [], 0
-    while i < len(length):
-        if not length[i]:
-            i += 1
-            continue
-        end = i
-        while end < len(length) and total[end]:  # the dive: a whole window without text
-            end += 1
-        if max(total[i:end]) >= surge:
-            kept += [text for (text, _), n in zip(lines[i:end], length[i:end], strict=True) if n]
-        i = end + 1
-    return "\n\n".join(kept)
+    marked = next((i for i, (_, inside, _) in enumerate(lines) if inside), len(lines))
+    length = [len(text) for text, _, _ in lines[:marked]]
+    start = next((i for i in range(marked) if sum(length[i:i + WINDOW]) >= SURGE), marked if marked < len(lines) else 0)
+    while start and lines[start - 1][2] == lines[start][2]:
+        start -= 1
+    return "\n\n".join(text for text, _, _ in lines[start:])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

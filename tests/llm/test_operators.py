@@ -228,6 +228,16 @@ def test_names_inside_articles():
     assert html_extraction.main_text(page) == "Related work\n\nImpact\n\nTrees"
 
 
+@pytest.mark.parametrize("title", ["h1", "div"])
+def test_short_lines_beside_furniture_stay(title):
+    page = f"""<{title}>Short title</{title}><div class="share">Share</div><p>{STORY}</p><div class="ad">Buy</div><p>One.</p><p>Two.</p>
+    <div class="ad">Buy</div><p>The end.</p>"""
+    want = "\n\n".join(["Short title", STORY.strip(), "One.", "Two.", "The end."])
+    assert html_extraction.main_text(page) == want
+    if title == "h1":  # a heading shows where the text begins
+        assert html_extraction.main_text(f"<div>Log in</div><nav>Menu</nav>{page}") == want
+
+
 def test_empty_tables(spark, docs, pieces):
     none = docs.limit(0)
     assert sentencepiece_sampling.encode(none, pieces).count() == 0
