@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowscope.llm import decontamination, language_id, pii, sentencepiece_sampling, simhash
 from flowscope.llm.jobs import pieces_path
-from flowscope.session import table, work_dir
+from flowscope.session import reliable_checkpoint, table, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,10 +26,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return language_id.identify(docs, model).where("not rejected").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add row: a non-null number that no other row has, in the order of ids, null ids last.
+
+    Ids serve as they are if they are all different. Otherwise rows with one id follow in the order
+    of their text's hash.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    placed = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "place").drop("text_hash", "place")
+    return reliable_checkpoint(ordered.withColumn("row", F.monotonically_increasing_id()))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    leads = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(leads, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, also if ids repeat or are null."""
+    rows = numbered(docs)
+    leads = simhash.near_duplicate_groups(rows, "row").where("row = component_id").select("row")
+    return rows.join(leads, "row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

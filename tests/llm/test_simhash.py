@@ -5,6 +5,7 @@ import random
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from flowscope.llm import simhash
 from flowscope.llm.components import connected_components
 
@@ -67,3 +68,12 @@ def test_components_of_chains_and_stars(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    first, second, third = ("a story told only once", "words of another kind altogether", "something else with no id")
+    rows = [(5, first), (5, first), (2, second), (2, first), (None, third), (None, third), (None, second), (7, "an id of its own")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(first, 2), ("an id of its own", 7), (third, None), (second, 2)]
