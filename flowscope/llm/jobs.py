@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from flowscope.llm import (
     decontamination,
+    filter_audit,
     html_extraction,
+    jaccard_join,
     language_id,
     pii,
     quality_rules,
@@ -118,3 +120,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _fold(4) == 2)
     model = language_id.fit(docs.where("not held_out and lang is not null"))
     return language_id.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of them, per source, and the labelled texts lost."""
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.interactions(filter_audit.failed_filters(table(spark, tables_dir, "documents")).join(labels, "doc_id", "left"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts with mostly the same word shingles."""
+    return jaccard_join.similar_groups(table(spark, tables_dir, "documents"))
