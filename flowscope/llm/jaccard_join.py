@@ -5,10 +5,11 @@ at least ``percent`` of their union, and linked texts form groups. Every link co
 equals a comparison of all pairs.
 
 Linked sets always share one of their rarest shingles: of n shingles, the rarest n - ceil(0.85 n) + 1.
-Texts meet in one group for each such shingle, and shingles with the same texts make one group. In
-a group, sets become bitmaps, and nodes of a tree hold the OR of the bitmaps below them, with the
-range of set sizes. Two nodes are taken apart only if the most that their sets could overlap is
-enough for a link, and only sets at the leaves are compared exactly.
+Texts of about one length meet in a group for each such shingle, and shingles with the same texts
+make one group. There only bitmaps of the sets meet. Nodes of a tree hold the OR of the bitmaps below
+them, with the range of set sizes. Two nodes are taken apart only if the most that their sets could
+overlap is enough for a link. Leaves that could be linked form clusters, and only within these the
+sets themselves are compared, so each set is sent once.
 
 Equal sets are joined beforehand, so any number of copies costs one set. A group too large for one
 task is dealt into parts, and each two parts meet in a task of their own.
@@ -16,7 +17,9 @@ task is dealt into parts, and each two parts meet in a task of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import map_batches, mix, passes, text_bytes, window_hashes, word_hashes
+from flowscope.llm.arrays import join_hash, map_batches, mix, passes, text_bytes, window_hashes, word_hashes
 from flowscope.llm.components import connected_components
 from flowscope.llm.repeats import stored, unique_ids
 from flowscope.plans.sizing import broadcast_if_small
@@ -64,14 +67,12 @@ def _digests(rows: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(rows, run, "row long, id long, n long, digest binary")
 
 
-def _rarity(rows: DataFrame, shingles: int, shingle_words: int) -> np.ndarray:
+def _rarity(rows: DataFrame, shingle_words: int) -> np.ndarray:
     """About how often shingles occur, on a logarithmic scale of one byte, by their hash's low bits.
 
-    Any fixed order of shingles finds all links; this one keeps groups small. The table grows with
-    the corpus, up to 16 MB.
+    All texts are counted. Any fixed order of shingles finds all links; this one keeps groups small.
     """
-    bits = min(24, max(14, (shingles // 16).bit_length()))
-    block = 1 << 14
+    bits, block = 20, 1 << 14
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << bits, np.uint32)
@@ -104,6 +105,23 @@ def rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray
     return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
 
 
+def meeting_places(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the groups where a set appears: one for each of its rarest shingles and size class.
+
+    Classes double in size. A set that could be linked with the next class's appears there too.
+    """
+    size_class, rare = len(shingles).bit_length(), rarest(shingles, levels, percent)
+    classes = [size_class, size_class + 1] if 100 * len(shingles) >= percent << size_class else [size_class]
+    return np.concatenate([join_hash(rare, np.full(len(rare), c, np.uint64)) for c in classes])
+
+
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bytes of a bitmap with at least four bits for each shingle."""
+    bits = np.zeros(max(64, 4 << len(shingles).bit_length()), bool)
+    bits[(shingles >> np.uint64(32) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits)
+
+
 class SignatureTree:
     """Bitmaps of sets, and above them levels of nodes with combined bitmaps and size ranges.
 
@@ -111,12 +129,9 @@ class SignatureTree:
     bits, so two sets overlap in at most their common bits plus the smaller surplus.
     """
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, percent: int):
-        sizes, self.percent = np.diff(starts), percent
-        width = 1 << max(6, int(4 * len(codes) // len(sizes)).bit_length())
-        bits = np.zeros((len(sizes), width), bool)
-        bits[np.repeat(np.arange(len(sizes)), sizes), (mix(codes.astype(np.uint64) + np.uint64(1)) & np.uint64(width - 1)).astype(np.int64)] = True
-        maps = np.packbits(bits, axis=1).view(np.uint64)
+    def __init__(self, bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int):
+        width, self.percent = min(map(len, bitmaps)), percent
+        maps = np.stack([np.bitwise_or.reduce(b.reshape(-1, width)) for b in bitmaps]).view(np.uint64)
         surplus = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
         self.levels = [(maps, sizes, sizes, surplus)]
         while len(self.levels[-1][0]) > _FAN:
@@ -146,84 +161,98 @@ class SignatureTree:
         near = self.may_link(level - 1, left, right)
         return left[near], right[near]
 
-
-def _overlaps(codes: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of sets a and b; a is in order."""
-    out, runs = np.empty(len(a), np.int64), [*np.flatnonzero(np.diff(a, prepend=-1)).tolist(), len(a)]
-    for first, end in zip(runs, runs[1:], strict=False):
-        own = codes[starts[a[first]]:starts[a[first] + 1]]
-        marks[own] = True
-        others = [marks[codes[starts[j]:starts[j + 1]]] for j in b[first:end].tolist()]
-        out[first:end] = [np.count_nonzero(x) for x in others]
-        marks[own] = False
-    return out
+    def reach(self, side: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """For each set, the first one that it reaches by pairs that may link and that ``linked`` confirms.
+
+        Sides 0 and 1 are two parts of a group: only sets of different sides are compared then. Sets
+        that are already known to reach each other aren't compared again.
+        """
+        label, both, top = np.arange(len(side)), side.any() and not side.all(), len(self.levels) - 1
+
+        def join(a: np.ndarray, b: np.ndarray) -> None:
+            order = np.argsort(a, kind="stable")
+            sure = linked(a[order], b[order])
+            for i, j in zip(a[order][sure].tolist(), b[order][sure].tolist(), strict=True):
+                low, high = sorted((int(label[i]), int(label[j])))
+                if low != high:
+                    label[label == high] = low
+
+        a, b = np.triu_indices(len(self.levels[top][0]))
+        near = self.may_link(top, a, b)
+        a, b = a[near], b[near]
+        for level in range(top, 1, -1):
+            a, b = self.below(level, a, b)
+        for i in range(0, len(a), _CHUNK):
+            x, y = a[i:i + _CHUNK], b[i:i + _CHUNK]
+            if top:
+                at = np.arange(0, len(label), _FAN)
+                low, high = np.minimum.reduceat(label, at), np.maximum.reduceat(label, at)
+                apart = ~((low[x] == high[x]) & (low[y] == high[y]) & (low[x] == low[y]))
+                x, y = self.below(1, x[apart], y[apart])
+            unknown = (label[x] != label[y]) & ((side[x] != side[y]) | (not both))
+            x, y = x[unknown], y[unknown]
+            if len(x):
+                first = np.unique(label[x] * len(label) + label[y], return_index=True)[1]
+                join(x[first], y[first])
+                rest = label[x] != label[y]
+                rest[first] = False
+                join(x[rest], y[rest])
+        return label
 
 
 def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """For each set, the first of those that it reaches by links within the group.
+    """For each set, the first of those that it reaches by links; sides are as in ``SignatureTree.reach``."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marks = np.zeros(len(names), bool)
 
-    Sides 0 and 1 are two parts of a group: only sets of different sides are compared then. Sets
-    that are already known to reach each other aren't compared again.
+    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        common, runs = np.empty(len(a), np.int64), [*np.flatnonzero(np.diff(a, prepend=-1)).tolist(), len(a)]
+        for first, end in zip(runs, runs[1:], strict=False):
+            own = codes[starts[a[first]]:starts[a[first] + 1]]
+            marks[own] = True
+            common[first:end] = [np.count_nonzero(marks[codes[starts[j]:starts[j + 1]]]) for j in b[first:end].tolist()]
+            marks[own] = False
+        return (100 + percent) * common >= percent * (sizes[a] + sizes[b])
+    return SignatureTree([bitmap(s) for s in sets], sizes, percent).reach(side, linked)
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """(row, groups): every row's groups from (place, row, n), with the number of parts that each is dealt into."""
+    parts = members.groupBy("place").agg(F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count("*") / PART_TEXTS)).alias("parts"))
+    return reliable_checkpoint(members.join(parts, "place").groupBy("row").agg(F.collect_list(F.struct("place", "parts")).alias("groups")))
+
+
+def _meet(texts: DataFrame, shingle_words: int, content: Callable[[np.ndarray], np.ndarray],
+          reach: Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (a, b) that ``reach`` finds among the texts of each group, whose sets travel as ``content``.
+
+    ``texts`` has row, text and groups. Every two parts of a group meet in a cell of their own.
     """
-    starts = np.cumsum([0, *map(len, sets)])
-    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    marks, label, both = np.zeros(len(names), bool), np.arange(len(sets)), side.any() and not side.all()
-    tree = SignatureTree(codes, starts, percent)
-
-    def join(a: np.ndarray, b: np.ndarray) -> None:
-        order = np.argsort(a, kind="stable")
-        a, b = a[order], b[order]
-        common = _overlaps(codes, starts, a, b, marks)
-        linked = (100 + percent) * common >= percent * (starts[a + 1] - starts[a] + starts[b + 1] - starts[b])
-        for i, j in zip(a[linked].tolist(), b[linked].tolist(), strict=True):
-            low, high = sorted((int(label[i]), int(label[j])))
-            if low != high:
-                label[label == high] = low
-
-    top = len(tree.levels) - 1
-    a, b = np.triu_indices(len(tree.levels[top][0]))
-    near = tree.may_link(top, a, b)
-    a, b = a[near], b[near]
-    for level in range(top, 1, -1):
-        a, b = tree.below(level, a, b)
-    for i in range(0, len(a), _CHUNK):
-        x, y = a[i:i + _CHUNK], b[i:i + _CHUNK]
-        if top:
-            at = np.arange(0, len(label), _FAN)
-            low, high = np.minimum.reduceat(label, at), np.maximum.reduceat(label, at)
-            apart = ~((low[x] == high[x]) & (low[y] == high[y]) & (low[x] == low[y]))
-            x, y = tree.below(1, x[apart], y[apart])
-        open_pairs = (label[x] != label[y]) & ((side[x] != side[y]) | (not both))
-        x, y = x[open_pairs], y[open_pairs]
-        if len(x):
-            first = np.unique(label[x] * len(label) + label[y], return_index=True)[1]
-            join(x[first], y[first])
-            rest = label[x] != label[y]
-            rest[first] = False
-            join(x[rest], y[rest])
-    return label
-
-
-def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links in every group, from rows sorted by group; holds one group at a time."""
-    held: list[tuple] = []
-
-    def settle() -> Iterator[pa.RecordBatch]:
-        if len({r[3] for r in held}) > 1:
-            sets = [np.frombuffer(r[5], np.uint64) for r in held]
-            order = sorted(range(len(held)), key=lambda i: (int(np.log2(len(sets[i])) * 4), sets[i][0]))
-            rows = np.array([held[i][3] for i in order])
-            label = linked_sets([sets[i] for i in order], np.array([held[i][4] for i in order]), percent)
-            other = np.flatnonzero(label != np.arange(len(label)))
-            if len(other):
-                yield pa.RecordBatch.from_arrays([pa.array(rows[other]), pa.array(rows[label[other]])], ["a", "b"])
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if held and held[0][:3] != row[:3]:
-                yield from settle()
-                held = []
-            held.append(row)
-    yield from settle()
+    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = shingle_sets(text_bytes(batch.column(1)), shingle_words)
+        for row, s, groups in zip(batch.column(0).to_pylist(), sets, batch.column(2).to_pylist(), strict=True):
+            sent, own = content(s).tobytes(), int(mix(np.array([row], np.int64).view(np.uint64))[0])
+            for some in passes((len(sent) * g["parts"] for g in groups), 16_000_000):
+                out = [(g["place"], min(own % g["parts"], j), max(own % g["parts"], j), int(own % g["parts"] > j), row, len(s), int(s[0] >> np.uint64(1)), sent)
+                       for g in groups[some] for j in range(g["parts"])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["place", "i", "j", "side", "row", "n", "low", "content"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, group in groupby(stream, itemgetter(0, 1, 2)):
+            held = sorted(group, key=lambda r: (int(np.log2(r[5]) * 4), r[6]))
+            if len(held) > 1:
+                side, rows, sizes = (np.array([r[i] for r in held]) for i in (3, 4, 5))
+                label = reach([r[7] for r in held], sizes, side)
+                other = np.flatnonzero(label != np.arange(len(label)))
+                if len(other):
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[other]), pa.array(rows[label[other]])], ["a", "b"])
+
+    cell = ["place", "i", "j"]
+    sent = map_batches(texts, send, "place long, i long, j long, side long, row long, n long, low long, content binary")
+    return sent.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(settle, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -240,37 +269,31 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = reliable_checkpoint(prints.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("lead")))
     copies = prints.join(classes.select(F.col("node").alias("row")), "row", "left_anti").select("row")
     distinct = rows.join(broadcast_if_small(copies, BROADCAST_ROWS), "row", "left_anti").select("row", "text")
-    levels = rows.sparkSession.sparkContext.broadcast(_rarity(distinct, prints.agg(F.sum("n")).first()[0] or 0, shingle_words))
+    levels = rows.sparkSession.sparkContext.broadcast(_rarity(distinct, shingle_words))
 
     def place(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [(rarest(s, levels.value, percent), len(s)) for s in shingle_sets(text_bytes(batch.column(1)), shingle_words)]
-        lengths = [len(s) for s, _ in found]
-        row = np.repeat(batch.column(0).to_numpy(), lengths)
-        size = np.repeat([n for _, n in found], lengths)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([s for s, _ in found]).view(np.int64)), pa.array(row), pa.array(size)], ["shingle", "row", "n"])
-
-    entries = stored(map_batches(distinct, place, "shingle long, row long, n long"))
-    shared = entries.groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.sum("n").alias("total"),
-        F.bit_xor(F.xxhash64("row")).alias("h1"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("h2")).where("texts > 1")
-    groups = reliable_checkpoint(shared.groupBy("texts", "total", "h1", "h2").agg(F.min("shingle").alias("shingle"))
-                                 .select("shingle", F.ceil(F.greatest(F.col("total") / PART_SHINGLES, F.col("texts") / PART_TEXTS)).alias("parts")))
-    places = entries.join(broadcast_if_small(groups, BROADCAST_ROWS), "shingle").groupBy("row").agg(
-        F.collect_list(F.struct("shingle", "parts")).alias("places"))
-    meeting = distinct.join(broadcast_if_small(reliable_checkpoint(places), BROADCAST_ROWS), "row")
-
-    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, placed = text_bytes(batch.column(1)), batch.column(2).to_pylist()
-        for row, s, at in zip(batch.column(0).to_pylist(), shingle_sets(texts, shingle_words), placed, strict=True):
-            content, own = s.tobytes(), int(mix(np.array([row], np.int64).view(np.uint64))[0] >> np.uint64(1))
-            for part in passes((len(content) * p["parts"] for p in at), 16_000_000):
-                out = [(p["shingle"], min(own % p["parts"], j), max(own % p["parts"], j), row, int(own % p["parts"] > j), content)
-                       for p in at[part] for j in range(p["parts"])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["shingle", "i", "j", "row", "side", "content"])
-
-    keys = ["shingle", "i", "j"]
-    met = map_batches(meeting, send, "shingle long, i long, j long, row long, side long, content binary")
-    links = met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda batches: _meet(batches, percent), "a long, b long").distinct()
+        texts = text_bytes(batch.column(1))
+        for part in passes(map(len, texts)):
+            sets = list(shingle_sets(texts[part], shingle_words))
+            keys = [meeting_places(s, levels.value, percent).view(np.int64) for s in sets]
+            lengths = list(map(len, keys))
+            columns = np.concatenate(keys), np.repeat(batch.column(0)[part].to_numpy(), lengths), np.repeat(list(map(len, sets)), lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "row", "n"])
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        return distinct.join(broadcast_if_small(_cells(members), BROADCAST_ROWS), "row")
+
+    entries = stored(map_batches(distinct, place, "place long, row long, n long"))
+    shared = entries.groupBy("place").agg(F.count("*").alias("texts"), F.sum("n").alias("total"), F.min("row").alias("first"),
+                                          F.bit_xor(F.xxhash64("row")).alias("who")).where("texts > 1")
+    groups = reliable_checkpoint(shared.groupBy("texts", "total", "first", "who").agg(F.min("place").alias("place")).select("place"))
+    possible = _meet(texts_of(entries.join(broadcast_if_small(groups, BROADCAST_ROWS), "place")), shingle_words, bitmap,
+                     lambda maps, sizes, side: SignatureTree([np.frombuffer(m, np.uint8) for m in maps], sizes, percent).reach(
+                         side, lambda a, b: np.ones(len(a), bool)))
+    clusters = connected_components(possible).select(F.col("component").alias("place"), F.col("node").alias("row"))
+    clusters = clusters.union(clusters.select("place", F.col("place").alias("row")).distinct())
+    links = _meet(texts_of(clusters.join(prints.select("row", "n"), "row")), shingle_words, lambda s: s,
+                  lambda sets, sizes, side: linked_sets([np.frombuffer(s, np.uint64) for s in sets], side, percent))
     reached = connected_components(links)
     names = reached.join(classes.select(F.col("node").alias("component"), F.col("lead").alias("first")), "component").select("node", "first")
     labelled = classes.join(names, "node", "left").select("digest", F.coalesce("first", "lead").alias("component_id"))
