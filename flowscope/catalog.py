@@ -98,8 +98,8 @@ CLASS_RESPONSE = {
     ),
     "Infiltration": (
         "Contain the foothold and prevent data loss",
-        ["Isolate the affected hosts", "Reset credentials used from the hosts",
-         "Review outbound transfers for exfiltration"],
+        ["Take the inside hosts that exchanged these flows off the network", "Replace every password and key those hosts held",
+         "List what they sent outside since the first flow"],
     ),
     "Botnet": (
         "Cut command-and-control traffic",
@@ -108,8 +108,8 @@ CLASS_RESPONSE = {
     ),
     "DDoS": (
         "Keep the edge available under volumetric load",
-        ["Enable upstream scrubbing for the target", "Apply rate limits at the edge",
-         "Coordinate with the transit provider"],
+        ["Have the flood dropped before it reaches our own line", "Refuse senders that open connections and never answer",
+         "Move the target to another address if the line stays full"],
     ),
     "DoS": (
         "Keep the targeted platform responsive",
@@ -136,7 +136,7 @@ RULES = [
 
 # Our own recommended actions per advisory rule, from what the rule has seen.
 RULE_ACTIONS = {
-    "R-DDoS-001": ["Send the target's traffic through scrubbing", "Ask upstream providers to filter the flood", "Watch the link's load until it settles"],
+    "R-DDoS-001": ["Divert the target's traffic to a filter", "Ask upstream providers to filter the flood", "Watch the link's load until it settles"],
     "R-DoS-001": ["Limit sessions per client on the service", "Move real users to a spare instance", "Check the service log for stuck requests"],
     "R-Scan-001": ["Compare probed ports with what should be open", "Close services that nobody owns", "Watch the scanner's next targets"],
     "R-BF-001": ["Look for a success among the failed sign-ins", "Lock accounts under attack", "Ask for a second factor"],

@@ -74,7 +74,8 @@ def test_cef_lines_parse_back(spark, sf001, tmp_path):
 
 def test_stix_bundles_parse_and_refer_to_identity(spark, sf001, tmp_path):
     objs = history_jobs.export_stix(spark, sf001, out_dir=str(tmp_path), bundle_objects=301)
-    files = glob.glob(str(tmp_path / "bundles" / "*" / "part-*"))
+    files = glob.glob(str(tmp_path / "bundles" / "part-*"))
+    assert files
     seen = 0
     for path in files:
         with open(path, encoding="utf-8") as fh:
