@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from flowscope.operators import models
 from flowscope.operators.clean import constant_column_report
 from flowscope.operators.flows import clean_features, distinct_flows
 from flowscope.operators.rules import advisories_column
-from flowscope.session import child_dirs, path_exists, reliable_checkpoint, table, work_dir
+from flowscope.session import child_dirs, modified, path_exists, reliable_checkpoint, table, work_dir
 
 SEED = 42
 
@@ -78,15 +80,19 @@ def _write_reports(spark: SparkSession, out_dir: str, winner: models.Candidate,
             f"{out_dir}/feature_importance")
 
 
-def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, seed: int = SEED,
-                     forest_trees: int = 120, forest_depth: int = 30, boost_rounds: int = 80,
-                     logistic_iter: int = 300) -> DataFrame:
-    """Race forest, boosted trees and logistic regression; save all, mark the best macro-F1."""
-    kept = [r["feature"] for r in constant_column_report(flow_log).filter("kept").orderBy("position").collect()]
-    labelled = feat.labelled_flows(flow_log, kept)
-    split = reliable_checkpoint(feat.stratified_split(labelled, seed, 0.2))
-    train = split.filter(F.col("side") == "train")
-    test = split.filter(F.col("side") == "test")
+@dataclass
+class TrainingSet:
+    """Prepared rows (label, weight, features) and the statistics that prepared them."""
+    classes: list[str]
+    medians: dict[str, float]
+    means: dict[str, float]
+    scales: dict[str, float]
+    prep: PipelineModel
+    rows: DataFrame
+
+
+def prepare_training(train: DataFrame, kept: list[str]) -> TrainingSet:
+    """Fill, scale and weigh labelled flows; the rows are cached until unpersisted."""
     classes = sorted(r["family"] for r in train.select("family").distinct().collect())
     medians = {r["feature"]: r["median"] for r in feat.feature_medians(train, kept).collect()}
     stats = feat.scaling_stats(train, medians, kept)
@@ -95,10 +101,24 @@ def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, see
     prep = models.prep_model(kept, medians, means, scales)
     weights = {r["family"]: r["weight"] for r in feat.class_weights(train).collect()}
     wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
-    train_rows = train.count()
-    prepped = prep.transform(train).select(
+    rows = prep.transform(train).select(
         models.class_index_column(classes, "family").alias("label"), F.try_element_at(wmap, F.col("family")).alias("weight"),
         "features").persist()
+    return TrainingSet(classes, medians, means, scales, prep, rows)
+
+
+def train_flow_model(spark: SparkSession, flow_log: DataFrame, out_dir: str, seed: int = SEED,
+                     forest_trees: int = 120, forest_depth: int = 30, boost_rounds: int = 80,
+                     logistic_iter: int = 300) -> DataFrame:
+    """Race forest, boosted trees and logistic regression; save all, mark the best macro-F1."""
+    kept = [r["feature"] for r in constant_column_report(flow_log).filter("kept").orderBy("position").collect()]
+    labelled = feat.labelled_flows(flow_log, kept)
+    split = reliable_checkpoint(feat.stratified_split(labelled, seed, 0.2))
+    train = split.filter(F.col("side") == "train")
+    test = split.filter(F.col("side") == "test")
+    ready = prepare_training(train, kept)
+    classes, medians, means, scales, prep, prepped = ready.classes, ready.medians, ready.means, ready.scales, ready.prep, ready.rows
+    train_rows = prepped.count()
     cands = []
     rf, t = models.timed(models.fit_forest, prepped, forest_trees, forest_depth, 2, seed, True)
     cands.append(models.Candidate("forest", rf, t))
@@ -141,21 +161,21 @@ def train_flow_detector(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return train_flow_model(spark, table(spark, tables_dir, "flow_log"), out_dir, **params)
 
 
-def _model_area(spark: SparkSession, kind: str, tables_dir: str) -> str:
+def model_area(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """The shared folder for one kind of models of a tables folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return work_dir(spark, f"{kind}-{digest}", unique=False)
 
 
 def _new_model_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
-    return f"{_model_area(spark, kind, tables_dir)}/{uuid.uuid4().hex[:12]}"
+    return f"{model_area(spark, kind, tables_dir)}/{uuid.uuid4().hex[:12]}"
 
 
 def _saved_model(spark: SparkSession, kind: str, tables_dir: str) -> str | None:
-    """A completed race in the model area of these tables (one whose candidates were written)."""
-    for child in child_dirs(spark, _model_area(spark, kind, tables_dir)):
-        if path_exists(spark, f"{child}/candidates/_SUCCESS"):
-            return child
-    return None
+    """The newest completed race in the model area of these tables (one whose candidates were written)."""
+    races = child_dirs(spark, model_area(spark, kind, tables_dir))
+    done = [(modified(spark, f"{r}/candidates/_SUCCESS"), r) for r in races if path_exists(spark, f"{r}/candidates/_SUCCESS")]
+    return max(done)[1] if done else None
 
 
 def flow_detector(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> models.Detector:

@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).getModificationTime()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of a folder (none when it does not exist), sorted by name."""
     if not path_exists(spark, path):
