@@ -13,7 +13,7 @@ from flowscope.catalog import CONNECTION_CATEGORICAL, FEATURES
 from flowscope.functions.labels import label_family
 from flowscope.operators.flows import clean_features
 from flowscope.operators.quantiles import exact_quantiles
-from flowscope.operators.sampling import hash_key, key_rank
+from flowscope.operators.sampling import cutoffs, hash_key
 from flowscope.operators.flows import copies_once
 
 
@@ -118,15 +118,15 @@ def test_quotas(counts: dict[str, int], test_share: float) -> dict[str, int]:
 def stratified_split(labelled: DataFrame, seed: int = 42, test_share: float = 0.2, label: str = "family") -> DataFrame:
     """Add ``side`` ('train' or 'test'): each class's first quota rows in seeded hash order go to test.
 
-    Class counts are class-sized, so the quotas are fixed on the driver; rows are
-    ranked with bucketed exact ranks, which never sorts a whole class in one task.
+    Class counts are class-sized, so the quotas are fixed on the driver. Every row is compared with
+    its class's cut-off; only the rows around it are ranked, and none is shuffled.
     """
     spark = labelled.sparkSession
     counts = {r[label]: r["n"] for r in labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_share)
-    q = spark.createDataFrame(list(quotas.items()), f"{label} string, quota long")
-    ranked = key_rank(labelled.withColumn("_key", hash_key(seed)), [label]).join(F.broadcast(q), label)
-    return ranked.select(*labelled.columns, F.when(F.col("_rank") <= F.col("quota"), "test").otherwise("train").alias("side"))
+    quotas = spark.createDataFrame(list(test_quotas(counts, test_share).items()), f"{label} string, quota long")
+    keyed = labelled.withColumn("_key", hash_key(seed))
+    in_test = F.struct("_key", "flow_id") <= F.col("last")
+    return keyed.join(cutoffs(keyed, [label], quotas), label, "left").select(*labelled.columns, F.when(in_test, "test").otherwise("train").alias("side"))
 
 
 def category_index(records: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """Reproducible sampling by seeded hash order, with exact sizes at any scale.
 
 Each row gets a key from a seeded hash of its flow_id, so a sample depends on
-the seed alone, never on partitioning or row order. Ranking rows "in key order"
-within a group never sorts a whole group in one task: keys fall into 65,536
-buckets, running bucket counts give each bucket's offset, and rows are numbered
-only inside their (small) bucket. A hot group of any size costs one extra
-aggregate, not a giant window.
+the seed alone, never on partitioning or row order. Keys fall into 65,536 buckets,
+and running bucket counts give each bucket's offset. To take a group's first rows,
+only the bucket where they end is ranked; all other rows are kept or dropped by
+their key alone. A hot group of any size costs one extra aggregate, not a giant window.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.catalog import SCENARIO_PRESETS
+from flowscope.session import reliable_checkpoint
 
 KEY_BITS = 31
 BUCKET_SHIFT = 15  # 2^31 keys -> 65,536 buckets
+MAX_GROUPS = 100_000  # groups whose cut-offs are broadcast; more are joined by a shuffle
 
 
 def hash_key(seed: int, col: str = "flow_id") -> Column:
@@ -40,10 +41,31 @@ def key_rank(df: DataFrame, group: list[str], key: str = "_key", tiebreak: str =
     return rows.join(cum, [*group, "_b"]).select(*df.columns, (F.col("_before") + within).alias(out))
 
 
-def take_first(df: DataFrame, group: list[str], quotas: DataFrame, key: str = "_key") -> DataFrame:
-    """The first ``quota`` rows of each group in key order (groups without a quota give none)."""
-    ranked = key_rank(df, group, key).join(quotas.select(*group, "quota"), group)
-    return ranked.filter(F.col("_rank") <= F.col("quota")).drop("_rank", "quota")
+def cutoffs(df: DataFrame, group: list[str], quotas: DataFrame, key: str = "_key", tiebreak: str = "flow_id") -> DataFrame:
+    """(group, last): key and tiebreak of each group's ``quota``-th row in their order, or of its last one.
+
+    A histogram of keys tells in which bucket that row lies, and only the rows of that bucket are
+    ranked. Groups that are absent or have no quota have no row. The result is broadcast if a count
+    proves it small.
+    """
+    rows = df.select(*group, F.shiftright(F.col(key), BUCKET_SHIFT).alias("_b"), F.struct(F.col(key), F.col(tiebreak)).alias("last"))
+    counts = rows.groupBy(*group, "_b").agg(F.count("*").alias("_c")).join(quotas.select(*group, "quota"), group)
+    running = F.sum("_c").over(Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")
+    edge = reliable_checkpoint(counts.withColumn("_before", running).filter("_before < quota").groupBy(*group).agg(
+        F.max("_b").alias("_b"), F.max("_before").alias("_before"), F.first("quota").alias("quota")))
+    few = edge.count() <= MAX_GROUPS
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("last"))
+    ranked = rows.join(F.broadcast(edge) if few else edge, [*group, "_b"]).withColumn("_place", place)
+    last = ranked.filter("_place <= quota - _before").groupBy(*group).agg(F.max("last").alias("last"))
+    return F.broadcast(last) if few else last
+
+
+def take_first(df: DataFrame, group: list[str], quotas: DataFrame, key: str = "_key", tiebreak: str = "flow_id") -> DataFrame:
+    """The first ``quota`` rows of each group in key order (groups without a quota give none).
+
+    Rows are compared with their group's cut-off, so those left out are neither sorted nor shuffled.
+    """
+    return df.join(cutoffs(df, group, quotas, key, tiebreak), group).filter(F.struct(F.col(key), F.col(tiebreak)) <= F.col("last")).select(*df.columns)
 
 
 def uniform_sample(population: DataFrame, n: int, seed: int = 42) -> DataFrame:
@@ -68,13 +90,17 @@ def quota_sample(population: DataFrame, plan: DataFrame, targets: DataFrame, see
     rows = keyed.groupBy(*grp).agg(F.count(F.lit(1)).alias("rows"))
     sized = rows.join(plan, grp).select(*grp, F.least(F.col("cap"), F.col("rows")).alias("pooled"), "quota")
     sized = sized.select(*grp, "pooled", F.least(F.col("quota"), F.col("pooled")).alias("base"))
-    ranked = key_rank(keyed, grp).join(sized, grp).filter(F.col("_rank") <= F.col("pooled"))
+    pool = take_first(keyed, grp, sized.select(*grp, F.col("pooled").alias("quota")))
+    ranked = key_rank(pool, grp).join(sized, grp)
     base = ranked.filter(F.col("_rank") <= F.col("base")).drop("_rank", "pooled", "base")
     left = ranked.filter(F.col("_rank") > F.col("base")).drop("_rank", "pooled", "base")
     base_total = sized.groupBy(stratum).agg(F.sum("base").alias("base_total")).join(targets, stratum)
     fill_q = base_total.select(stratum, F.greatest(F.lit(0), F.col("m") - F.col("base_total")).alias("quota"))
     trim_q = base_total.select(stratum, F.least(F.col("m"), F.col("base_total")).alias("quota"))
-    return take_first(base, [stratum], trim_q).unionByName(take_first(left, [stratum], fill_q)).drop("_key")
+
+    def first_of_pool(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+        return key_rank(rows, [stratum]).join(quotas, stratum).filter("_rank <= quota").drop("_rank", "quota")
+    return first_of_pool(base, trim_q).unionByName(first_of_pool(left, fill_q)).drop("_key")
 
 
 def balanced_plan(population: DataFrame, targets: DataFrame, cap: DataFrame, stratum: str = "stratum",
@@ -126,22 +152,17 @@ def scenario_sample(population: DataFrame, n: int = 1000, preset: str = "Mixed",
     return quota_sample(pop, plan, targets, seed).drop("stratum")
 
 
-def global_order(df: DataFrame, key: str, tiebreak: str, out: str = "_order", buckets: int = 65536) -> DataFrame:
+def global_order(df: DataFrame, key: str, tiebreak: str, out: str = "_order") -> DataFrame:
     """Exact 0-based position of every row in (key, tiebreak) order over the whole frame.
 
-    Rows fall into equal-width buckets of the key's range; running bucket counts
-    (at most ``buckets`` rows) give each bucket's offset, and rows are numbered
-    only inside their bucket, so no task ever sorts the whole frame.
+    Spark samples the keys and cuts them into ranges of about equal size, so clustered keys spread
+    evenly too. Rows are sorted within their range, and the number of rows in the ranges before
+    gives its offset. The sorted rows are checkpointed, so both passes see the same ranges.
     """
-    from flowscope.plans.sizing import attach_row
-
-    bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((F.col(key) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets))
-    ).cast("int")
-    rows = attach_row(df, bounds).withColumn("_gb", b).drop("_lo", "_hi")
-    counts = rows.groupBy("_gb").agg(F.count(F.lit(1)).alias("_c"))
-    running = F.sum("_c").over(Window.orderBy("_gb").rowsBetween(Window.unboundedPreceding, 0))
-    cum = counts.select("_gb", (running - F.col("_c")).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_gb").orderBy(key, tiebreak)) - 1
-    return rows.join(F.broadcast(cum), "_gb").select(*df.columns, (F.col("_start") + within).alias(out))
+    ranges = reliable_checkpoint(df.repartitionByRange(key, tiebreak).sortWithinPartitions(key, tiebreak).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)  # the id's upper bits number the partition, the lower ones the row in it
+    counts = ranges.groupBy(part.alias("_part")).agg(F.count("*").alias("_c"))
+    before = F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")
+    starts = counts.select("_part", before.alias("_start"))
+    return ranges.withColumn("_part", part).join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))).alias(out))
