@@ -59,7 +59,7 @@ def alert_rows(advised: DataFrame, run_id: str, run_time: dt.datetime, skip_info
     )
 
 
-def append_alerts(alerts: DataFrame, history_path: str, run_id: str | None = None) -> DataFrame:
+def append_alerts(alerts: DataFrame, history_path: str, run_id: str | None = None, key: list[str] = ALERT_KEY) -> DataFrame:
     """Append alerts whose key is not yet in the history; return exactly the rows appended.
 
     The history is partitioned by the UTC date of ts_utc. New rows are found by a
@@ -70,16 +70,16 @@ def append_alerts(alerts: DataFrame, history_path: str, run_id: str | None = Non
     """
     spark = alerts.sparkSession
     if _path_exists(spark, history_path):
-        existing = spark.read.parquet(history_path).select(*ALERT_KEY)
+        existing = spark.read.parquet(history_path).select(*key)
         if run_id is not None:  # alerts of one run only need that run's part of the history
             existing = existing.filter(F.col("run_id") == F.lit(run_id))
-        fresh = alerts.join(existing, ALERT_KEY, "left_anti")
+        fresh = alerts.join(existing, key, "left_anti")
     else:
         fresh = alerts
-    fresh = fresh.dropDuplicates(ALERT_KEY)
+    fresh = fresh.dropDuplicates(key)
     append_id = uuid.uuid4().hex
     stamped = fresh.select(
-        *ALERT_COLUMNS,
+        *alerts.columns,
         F.lit(append_id).alias("append_id"),
         F.date_from_unix_date(F.floor(F.unix_micros("ts_utc") / F.lit(86400000000)).cast("int")).alias("event_date"),
     )
@@ -87,7 +87,7 @@ def append_alerts(alerts: DataFrame, history_path: str, run_id: str | None = Non
     return (
         spark.read.parquet(history_path)
         .filter(F.col("append_id") == F.lit(append_id))
-        .select(*ALERT_COLUMNS)
+        .select(*alerts.columns)
     )
 
 
