@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from flowscope.session import write_text
+
 
 class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
@@ -41,9 +43,7 @@ class ModelRegistry:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
         number = int((self._promotions() or ["0"])[-1]) + 1
         aside = self._hadoop_path(f"{self.path}/promotions/_{uuid.uuid4().hex}")
-        out = aside.getFileSystem(conf).create(aside, False)
-        out.write(bytearray(json.dumps({"version": version, **notes}, sort_keys=True).encode()))
-        out.close()
+        write_text(self.spark, aside.toString(), json.dumps({"version": version, **notes}, sort_keys=True))
         files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(aside.toUri(), conf)
         options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
         files.rename(aside, self._hadoop_path(f"{self.path}/promotions/{number:08d}"), options)

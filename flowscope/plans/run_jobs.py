@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.catalog import DEFAULT_RUN, FEATURES
-from flowscope.operators import compliance, history, posture, rules, triage
+from flowscope.operators import compliance, history, posture, report, rules, triage
 from flowscope.operators.enrich import ENRICHED_COLUMNS, class_context, enrich_flows
 from flowscope.operators.flows import run_scores, scored_flows
-from flowscope.session import table, work_dir
+from flowscope.session import reliable_checkpoint, table, work_dir, write_text
 from flowscope.operators.flows import copies_once
 
 
@@ -242,6 +242,14 @@ def incident_report_tables(spark: SparkSession, tables_dir: str, run_id: str = D
     return posture.incident_report_tables(enriched(spark, tables_dir, run_id), table(spark, tables_dir, "audit_actions"))
 
 
+def incident_report(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+    """Write the run's report as ``incident_report.md`` under ``out_dir``; return the lines of its tables."""
+    counts = report.report_counts(enriched(spark, tables_dir, run_id))
+    tables = reliable_checkpoint(report.report_tables(counts, table(spark, tables_dir, "audit_actions")))
+    write_text(spark, f"{out_dir or work_dir(spark, 'incident-report')}/incident_report.md", report.report_document(run_id, counts, tables))
+    return tables
+
+
 # Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
 
 THRESHOLD_CLASSIFIER_SQL = """

@@ -62,6 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one new file; fails if it exists."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def modified(spark: SparkSession, path: str) -> int:
     """When a file was last written, in milliseconds."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)

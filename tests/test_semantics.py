@@ -212,7 +212,7 @@ def test_global_order_matches_sort(spark):
 
     rows = [(k, t) for k in [5, 5, 9, 1 << 40, 3, 3, 3, 7] for t in (2, 1)]
     df = spark.createDataFrame(rows, "k long, t int")
-    got = sorted((r["_order"], r["k"], r["t"]) for r in global_order(df, "k", "t", buckets=4).collect())
+    got = sorted((r["_order"], r["k"], r["t"]) for r in global_order(df, "k", "t").collect())
     assert [(k, t) for _, k, t in got] == sorted(rows)
     assert [o for o, _, _ in got] == list(range(len(rows)))
 
