@@ -257,49 +257,43 @@ USER_RULE_FIELDS = [*FEATURES, "confidence"]
 USER_RULE_OPS = [">", ">=", "<", "<=", "==", "!="]
 
 
+#: Rules counted in one pass over the flows. More rules take more passes.
+USER_RULES_PER_PASS = 250
+
+
+def _rule_condition(feature: str, op: str, value: float | None) -> Column:
+    """Whether a flow meets ``feature op value``; a missing value or threshold meets only ``!=``."""
+    x = finite(F.col(feature).cast("double"))
+    if value is None:
+        return F.lit(op == "!=")
+    v = F.lit(float(value))
+    holds = {">": x > v, ">=": x >= v, "<": x < v, "<=": x <= v, "==": x == v, "!=": x != v}[op]
+    return F.coalesce(holds, F.lit(op == "!="))
+
+
 def user_rule_matches(user_rules: DataFrame, flows: DataFrame) -> DataFrame:
     """Evaluate analyst rules ``feature op value`` over flows: matches, total, rate, error.
 
-    Flows are unpivoted to (flow, field, value) and joined to the rules on the
-    field name, so each rule only meets the values it tests. The rule table is an
-    analyst-maintained list of fixed size and is broadcast. Missing values (null,
-    NaN, infinities) and null thresholds match only ``!=``.
+    Every distinct rule becomes a conditional count, and one aggregate over the flows holds
+    ``USER_RULES_PER_PASS`` of them, so a flow is read once and never copied per rule. The rules
+    are what analysts wrote by hand, so they fit the driver. Missing values (null, NaN,
+    infinities) and null thresholds match only ``!=``.
     """
-    long = flows.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(f).alias("field"), finite(F.col(f).cast("double")).alias("x"))
-                for f in USER_RULE_FIELDS
-            ])
-        ).alias("kv")
-    ).select("kv.field", "kv.x")
-    valid = user_rules.filter(F.col("feature").isin(USER_RULE_FIELDS) & F.col("op").isin(USER_RULE_OPS))
-    x, v, op = F.col("x"), F.col("value"), F.col("op")
-    holds = (
-        F.when(op == ">", x > v).when(op == ">=", x >= v).when(op == "<", x < v)
-        .when(op == "<=", x <= v).when(op == "==", x == v).when(op == "!=", x != v)
-    )
-    match = F.when(x.isNull() | v.isNull(), op == "!=").otherwise(F.coalesce(holds, F.lit(False)))
-    counts = (
-        long.join(F.broadcast(valid.select("id", "feature", "op", "value")), long["field"] == valid["feature"])
-        .groupBy("id")
-        .agg(F.count_if(match).alias("matches"))
-    )
-    total = flows.agg(F.count(F.lit(1)).alias("total")).withColumn("k", F.lit(1))
+    spark = user_rules.sparkSession
+    valid = F.col("feature").isin(USER_RULE_FIELDS) & F.col("op").isin(USER_RULE_OPS)
+    tests = [tuple(r) for r in user_rules.filter(valid).select("feature", "op", "value").distinct().collect()]
+    total, counted = None, []
+    for start in range(0, max(len(tests), 1), USER_RULES_PER_PASS):
+        block = tests[start:start + USER_RULES_PER_PASS]
+        total, *matches = flows.agg(F.count(F.lit(1)), *[F.count_if(_rule_condition(*t)) for t in block]).first()
+        counted += [(*t, n) for t, n in zip(block, matches, strict=True)]
+    counts = F.broadcast(spark.createDataFrame(counted, "_feature string, _op string, _value double, matches bigint"))
+    same = (F.col("feature") == F.col("_feature")) & (F.col("op") == F.col("_op")) & F.col("value").eqNullSafe(F.col("_value"))
     error = (
         F.when(~F.col("feature").isin(USER_RULE_FIELDS), F.concat(F.lit("unknown feature: "), F.col("feature")))
         .when(~F.col("op").isin(USER_RULE_OPS), F.concat(F.lit("unsupported operator: "), F.col("op")))
     )
-    return (
-        user_rules.withColumn("k", F.lit(1))
-        .join(F.broadcast(total), "k")
-        .join(counts, "id", "left")
-        .select(
-            "id", "feature", "op",
-            F.when(error.isNull(), F.coalesce("matches", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("matches"),
-            F.col("total").cast("bigint").alias("total"),
-            F.when(error.isNull() & (F.col("total") > 0), F.coalesce("matches", F.lit(0)) / F.col("total"))
-            .otherwise(F.lit(0.0)).alias("rate"),
-            error.alias("error"),
-        )
-    )
+    matches = F.coalesce("matches", F.lit(0)).cast("bigint")
+    return user_rules.join(counts, same, "left").select(
+        "id", "feature", "op", matches.alias("matches"), F.lit(total).cast("bigint").alias("total"),
+        (matches / F.lit(float(max(total, 1)))).alias("rate"), error.alias("error"))

@@ -221,17 +221,18 @@ def what_if(spark: SparkSession, tables_dir: str, overrides: dict[str, float] |
     det = flow_detector(spark, tables_dir, model_dir)
     flows = clean_features(_flows(spark, tables_dir))
     known = {k: v for k, v in overrides.items() if k in flows.columns}
-    changed = flows.select(*[F.lit(float(known[c])).alias(c) if c in known else F.col(c) for c in flows.columns])
-    before = det.score(flows, keep=["flow_id"]).select(
-        "flow_id", F.col("predicted_class").alias("class_before"), F.col("confidence").alias("confidence_before"))
-    after = det.score(changed, keep=["flow_id"]).select(
-        "flow_id", F.col("predicted_class").alias("class_after"), F.col("confidence").alias("confidence_after"))
-    after_sev = changed.select("flow_id", "flow_packets_s").join(after, "flow_id").select(
-        "flow_id", "class_after", "confidence_after",
-        F.coalesce(F.try_element_at(advisories_column("class_after", "confidence_after", "flow_packets_s"), F.lit(1))["severity"],
-                   F.lit("Informational")).alias("severity_after"))
-    return before.join(after_sev, "flow_id").select(
-        "flow_id", "class_before", "confidence_before", "class_after", "confidence_after", "severity_after",
+    # The second score is taken on the row that already carries the first.
+    before = det.score(flows.select("*", *[F.col(f).alias(f"_{f}") for f in FEATURES]), keep=["flow_id", *[f"_{f}" for f in FEATURES]]).select(
+        "flow_id", F.col("predicted_class").alias("class_before"), F.col("confidence").alias("confidence_before"),
+        *[(F.lit(float(known[f])) if f in known else F.col(f"_{f}")).alias(f) for f in FEATURES],
+        (F.lit(float(known["flow_packets_s"])) if "flow_packets_s" in known else F.col("_flow_packets_s")).alias("_rate"))
+    after = det.score(before, keep=["flow_id", "class_before", "confidence_before", "_rate"]).select(
+        "flow_id", "class_before", "confidence_before", F.col("predicted_class").alias("class_after"),
+        F.col("confidence").alias("confidence_after"), "_rate")
+    top = F.try_element_at(advisories_column("class_after", "confidence_after", "_rate"), F.lit(1))
+    return after.select(
+        "flow_id", "class_before", "confidence_before", "class_after", "confidence_after",
+        F.coalesce(top["severity"], F.lit("Informational")).alias("severity_after"),
         (F.col("class_before") != F.col("class_after")).alias("changed"))
 
 
@@ -243,8 +244,8 @@ def noise_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED, lev
     """Agreement with the noise-free class and attack share under Gaussian feature noise.
 
     Noise is Box-Muller from two seeded hashes of (flow, feature, level), so it
-    repeats exactly for a seed and never depends on partitioning. Each level is
-    one exploded copy of the flows scored in the same plan.
+    repeats exactly for a seed and never depends on partitioning. Each flow is scored
+    as it is, then once per level on rows that carry that first class.
     """
     levels = NOISE_LEVELS if levels is None else levels
     det = flow_detector(spark, tables_dir, model_dir)
@@ -252,19 +253,19 @@ def noise_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED, lev
     flows = clean_features(_flows(spark, tables_dir))
     std_row = flows.agg(*[F.stddev_samp(f).alias(f) for f in feats]).first()
     stds = {f: (std_row[f] if std_row[f] is not None and std_row[f] > 0 else 1.0) for f in feats}
-    noisy = flows.withColumn("noise_pct", F.explode(F.array(*[F.lit(int(x)) for x in levels])))
+    clean = det.score(flows.select("flow_id", *feats, *[F.col(f).alias(f"_{f}") for f in feats]), keep=["flow_id", *[f"_{f}" for f in feats]])
+    noisy = clean.select("flow_id", F.col("predicted_class").alias("base_class"), *[F.col(f"_{f}").alias(f) for f in feats],
+                         F.explode(F.array(*[F.lit(int(x)) for x in levels])).alias("noise_pct"))
 
     def gauss(f: str, i: int) -> F.Column:
         u1 = (F.pmod(F.xxhash64(F.lit(seed), F.col("flow_id"), F.lit(i), F.col("noise_pct"), F.lit(1)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
         u2 = F.pmod(F.xxhash64(F.lit(seed), F.col("flow_id"), F.lit(i), F.col("noise_pct"), F.lit(2)), F.lit(1 << 30)) / float(1 << 30)
         return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
 
-    perturbed = noisy.select("flow_id", "noise_pct", *[
+    perturbed = noisy.select("noise_pct", "base_class", *[
         (F.col(f) + gauss(f, i) * (F.col("noise_pct") / 100.0) * F.lit(stds[f])).alias(f) for i, f in enumerate(feats)
     ])
-    scored = det.score(perturbed, keep=["flow_id", "noise_pct"])
-    base = det.score(flows, keep=["flow_id"]).select("flow_id", F.col("predicted_class").alias("base_class"))
-    agg = scored.join(base, "flow_id").groupBy("noise_pct").agg(
+    agg = det.score(perturbed, keep=["noise_pct", "base_class"]).groupBy("noise_pct").agg(
         F.avg((F.col("predicted_class") == F.col("base_class")).cast("double")).alias("agree"),
         F.avg((F.col("predicted_class") != F.lit("BENIGN")).cast("double")).alias("attack"),
     )
