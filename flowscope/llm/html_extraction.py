@@ -4,8 +4,9 @@ Markup is stripped so that every block element gives a line. Furniture (menus, p
 footers, sidebars, notices, adverts, forms, scripts, styles and reader comments) gives none.
 The text lengths of ``WINDOW`` neighbouring lines are summed: the main text starts where this
 sum first surges and ends where it dives to nothing, and all lines between are kept in full,
-however short. Headings and marked articles are a surge at any length, and lines that lead up
-to a surge without furniture between belong to the text.
+however short. Links and labels, as menus and footers without a telling name have them, add
+nothing to the sums. Headings and marked articles are a surge at any length, and sentences that
+lead up to a surge without furniture between belong to the text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from flowscope.llm.arrays import map_batches, schema_with
 WINDOW = 3
 #: Characters in a window that count as a surge.
 SURGE = 80
+#: A line of at most this many words that doesn't end like a sentence is a label.
+LABEL_WORDS = 3
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -69,7 +73,7 @@ class _Open:
         self.tags: list[str] = []
         self.roles: list[str] = []
         self.count: defaultdict[str, int] = defaultdict(int)
-        self.furniture = self.articles = 0
+        self.furniture = self.articles = self.links = 0
 
     def push(self, tag: str, role: str = "") -> None:
         self.tags.append(tag)
@@ -80,6 +84,7 @@ class _Open:
         self.count[tag] += n
         self.furniture += n * (role == "furniture")
         self.articles += n * (role == "article")
+        self.links += n * (role == "link")
 
     def _remove(self, start: int, end: int | None = None) -> None:
         for tag, role in zip(self.tags[start:end], self.roles[start:end], strict=True):
@@ -153,7 +158,7 @@ def _named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _role(tag: str, attributes: str, in_article: bool) -> str:
-    """furniture, article (headings too, as they mark text likewise), or nothing for any other element."""
+    """furniture, article (headings too, as they mark text likewise), link, or nothing for any other element."""
     if tag in ("article", "main"):
         comment = tag == "article" and any(re.search(r"\bcomment", "".join(values), re.I) for _, *values in _NAMES.findall(attributes))
         return "furniture" if comment else "article"
@@ -161,22 +166,50 @@ def _role(tag: str, attributes: str, in_article: bool) -> str:
         return "furniture"
     if attributes and tag not in ("html", "body") and _named_furniture(tag, attributes, in_article):
         return "furniture"
+    if tag == "a" and re.search(r"\bhref\b", attributes, re.I):
+        return "link"
     return "article" if tag in _HEADINGS else ""
 
 
-def _lines(html: str) -> list[tuple[str, bool, int]]:
-    """(text, inside a heading or marked article, pieces of furniture before it) of every line."""
-    lines: list[tuple[str, bool, int]] = []
+_SENTENCE_END = re.compile(r"""[.!?:;…。！？]["'”’»)\]]*$""")
+_COPYRIGHT = re.compile(r"©|\(c\)|copyright\b", re.I)
+
+
+class _Line(NamedTuple):
+    """A line of text, where it stands and how many pieces of furniture came before it."""
+    text: str
+    heading: bool
+    article: bool
+    passed: int
+    unlinked: bool
+
+    @property
+    def weight(self) -> int:
+        """What the line adds to the sums."""
+        label = len(self.text.split()) <= LABEL_WORDS and not _SENTENCE_END.search(self.text)
+        return 0 if label or self.surely_furniture else len(self.text)
+
+    @property
+    def surely_furniture(self) -> bool:
+        return not self.unlinked or _COPYRIGHT.match(self.text) is not None
+
+
+def _lines(html: str) -> list[_Line]:
+    """All lines of a page that are not in furniture."""
+    lines: list[_Line] = []
     parts: list[str] = []
-    inside, at, passed = _Open(), 0, 0
+    inside, at, passed, unlinked = _Open(), 0, 0, False
 
     def end_line() -> None:
+        nonlocal unlinked
         if not parts:
             return
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, inside.articles > 0, passed))
+            article = inside.count["article"] + inside.count["main"] > 0
+            lines.append(_Line(text, inside.articles > 0 and not article, article, passed, unlinked))
+        unlinked = False
 
     while at < len(html):
         token = _TOKEN.search(html, at)
@@ -185,6 +218,8 @@ def _lines(html: str) -> list[tuple[str, bool, int]]:
             inside.close("head")
         if not inside.furniture:
             parts.append(text)
+            # Signs between links, as in "Home | News", are no text of their own.
+            unlinked = unlinked or not inside.links and any(map(str.isalnum, unescape(text)))
         if not token:
             break
         at = token.end()
@@ -216,17 +251,43 @@ def _lines(html: str) -> list[tuple[str, bool, int]]:
     return lines
 
 
+def _surge(lines: list[_Line]) -> int:
+    """Where the main text starts."""
+    marked = next((i for i, line in enumerate(lines) if line.heading or line.article), len(lines))
+    weight = [line.weight for line in lines[:marked]]
+    start = next((i for i in range(marked) if weight[i] and sum(weight[i:i + WINDOW]) >= SURGE), marked if marked < len(lines) else 0)
+    at_mark = start == marked
+    while start and lines[start - 1].passed == lines[start].passed and lines[start - 1].weight:
+        start -= 1
+    # One label above unmarked text is its headline; several are a menu.
+    if at_mark or not start or lines[start - 1].surely_furniture:
+        return start
+    menu = start > 1 and lines[start - 2].passed == lines[start - 1].passed
+    return start if menu else start - 1
+
+
+def _dive(lines: list[_Line], start: int) -> int:
+    """Where the main text ends: behind the last line from which the sums are above zero."""
+    end = len(lines)
+    while end > start and not (lines[end - 1].weight or lines[end - 1].heading or lines[end - 1].article):
+        end -= 1
+    rest = lines[end:]
+    if end == start or len(rest) == 1 and not rest[0].surely_furniture:  # all that the page says, or a short last paragraph
+        return len(lines)
+    if rest and not rest[0].unlinked and end > start + 1 and lines[end - 1].heading:  # title of a list of links
+        end -= 1
+    return end
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, blocks joined by an empty line; empty for null and for pages without any."""
     if not html:
         return ""
     lines = _lines(html)
-    marked = next((i for i, (_, inside, _) in enumerate(lines) if inside), len(lines))
-    length = [len(text) for text, _, _ in lines[:marked]]
-    start = next((i for i in range(marked) if sum(length[i:i + WINDOW]) >= SURGE), marked if marked < len(lines) else 0)
-    while start and lines[start - 1][2] == lines[start][2]:
-        start -= 1
-    return "\n\n".join(text for text, _, _ in lines[start:])
+    if not lines:
+        return ""
+    start = _surge(lines)
+    return "\n\n".join(line.text for line in lines[start:_dive(lines, start)])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

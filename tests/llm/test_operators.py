@@ -238,6 +238,23 @@ def test_short_lines_beside_furniture_stay(title):
         assert html_extraction.main_text(f"<div>Log in</div><nav>Menu</nav>{page}") == want
 
 
+@pytest.mark.parametrize("text", [f"<div>{STORY}</div>", f"<article><p>{STORY}</p></article>", f"<h1>{STORY}</h1>", f"<p>{STORY}</p><p>{STORY}</p><p>The end.</p>"])
+def test_menus_and_footers_without_names_go(text):
+    want = html_extraction.main_text(text)
+    assert want.startswith(STORY.strip())
+    menu = "<div>Home</div><div>Login</div><div>News and more</div>"
+    links = "<h3>Read on</h3><ul><li><a href=/1>A story about something else entirely, which is long.</a><li><a href=/2>Another.</a></ul>"
+    footer = "<div>Copyright 2024 by Example</div><div>Terms</div><div>Privacy</div>"
+    for page in (menu + text, text + footer, menu + text + footer, text + links, menu + text + links + footer, text + "<div>&copy; Example</div>"):
+        assert html_extraction.main_text(page) == want
+
+
+def test_links_within_text_and_named_anchors_stay():
+    page = f"<a name=top><p>{STORY}</p><p><a href=/x>See there.</a></p><p>Red apples</p><p>{STORY}"
+    assert html_extraction.main_text(page) == "\n\n".join([STORY.strip(), "See there.", "Red apples", STORY.strip()])
+    assert html_extraction.main_text("<p>Red apples</p><p>Green pears</p>") == "Red apples\n\nGreen pears"
+
+
 def test_empty_tables(spark, docs, pieces):
     none = docs.limit(0)
     assert sentencepiece_sampling.encode(none, pieces).count() == 0
