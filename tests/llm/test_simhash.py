@@ -70,6 +70,15 @@ def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_ids_link_like_others(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, text), (None, "only rows without an id hold this text"), (7, text), (9, text), (None, None), (4, "")]
+    found = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in found) == [
+        ("4", "4"), ("7", "7"), ("9", "7"), ("None", "4"), ("None", "7"), ("None", "None")]
+    assert simhash.near_duplicate_groups(spark.createDataFrame([(None, "a")], "doc_id long, text string")).first().component_id is None
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = ("a story told only once", "words of another kind altogether", "something else with no id")
     rows = [(5, first), (5, first), (2, second), (2, first), (None, third), (None, third), (None, second), (7, "an id of its own")]
