@@ -24,6 +24,8 @@ from flowscope.session import reliable_checkpoint
 
 BEGINNINGS = (4, 5, 6)
 MAX_LABELLED, MAX_VOTERS, MAX_FEATURES = 20_000, 400, 4_000
+#: Partitions over which the labelled texts are spread.
+SAMPLE_PARTS = 32
 #: Log-likelihood gain a feature needs; by chance, fewer than one in 20,000 features reach it.
 MIN_EVIDENCE = 10.0
 _WORD = re.compile(r"[^\W\d_]+")
@@ -76,7 +78,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
     # Copies of one toxic text would make each of its rare words look telling.
-    sample = reliable_checkpoint(bounded_sample(rows, MAX_LABELLED).groupBy("text").agg(F.max("toxic").alias("toxic")))
+    chosen = bounded_sample(rows, MAX_LABELLED).repartition(SAMPLE_PARTS, "text")
+    sample = reliable_checkpoint(chosen.groupBy("text").agg(F.max("toxic").alias("toxic")))
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not size.get(1) or not size.get(0):
         return {"": 5.0 if size.get(1) else -5.0}
