@@ -132,12 +132,14 @@ def schema_with(df: DataFrame, columns: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
 
 
-def bounded_sample(df: DataFrame, most: int) -> DataFrame:
+def bounded_sample(df: DataFrame, most: int, distinct: bool = False) -> DataFrame:
     """At most ``most`` rows, those first in the order of their hash; the same ones on every run.
 
     Rows far down that order are left out before the sort, so that what reaches the sort doesn't
-    grow with the table.
+    grow with the table. With ``distinct``, equal rows count once.
     """
-    share = min(1.0, 1.2 * (most + 100) / max(df.count(), 1))
     place = F.xxhash64(*df.columns)
-    return df.where(place <= int(-2**63 + share * (2**64 - 2**12))).orderBy(place, *df.columns).limit(most)
+    rows = df.agg(F.approx_count_distinct(place, 0.02)).first()[0] if distinct else df.count()
+    share = min(1.0, 1.2 * (most + 100) / max(rows, 1))
+    near = df.where(place <= int(-2**63 + share * (2**64 - 2**12)))
+    return (near.distinct() if distinct else near).orderBy(place, *df.columns).limit(most)

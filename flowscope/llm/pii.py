@@ -3,10 +3,10 @@
 Patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers. The tagger
 learns from labelled spans what such data looks like with its surroundings and adds spans that
 the patterns miss, such as a number with odd separators. Its training spans are the patterns'
-own finds in a bounded sample of documents, written in other ways that the patterns don't cover.
+own finds in a bounded sample of passages, written in other ways that the patterns don't cover.
 
 Every such span has a digit or an ``@``, so the tagger reads overlapping windows around these
-characters in whole texts, however long. Where windows overlap, each character's scores come
+characters in whole texts, however long, and on to the end of the words that stand there. Where windows overlap, each character's scores come
 from the window in whose middle it lies most, and one pass over the joined scores decodes them.
 """
 
@@ -34,8 +34,13 @@ _PATTERNS = {
 _ANCHOR = re.compile("[0-9@]")
 
 WINDOW, STEP, CONTEXT = 96, 48, 24
-#: A tagged span is added only if every character of it is at least this likely.
-CONFIDENCE = 0.98
+#: Longest way on to the end of a word; the name in an address has at most 64 characters.
+WORD = 64
+#: Characters of the passages that texts are cut into for training.
+PASSAGE = 4000
+#: A tagged span is added only if its characters' tags are at least this likely on average. One doubtful
+#: character, such as a number's last digit, doesn't rule out the span.
+CONFIDENCE = 0.95
 
 
 def _digits(text: str) -> str:
@@ -243,30 +248,39 @@ def training_windows(texts: list[str], seed: int = 7) -> tuple[np.ndarray, np.nd
     return np.array(chars).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
-def train(docs: DataFrame, text_col: str = "text", max_documents: int = 4000) -> Tagger | None:
-    """A tagger fitted to documents with personal data; None if there are none.
+def train(docs: DataFrame, text_col: str = "text", max_passages: int = 4000) -> Tagger | None:
+    """A tagger fitted to texts with personal data; None if there are none.
 
-    Training uses at most ``max_documents`` documents, those first in hash order.
+    All texts are cut into passages of up to ``PASSAGE`` characters. Training uses at most
+    ``max_passages`` different ones with a digit or ``@``, those first in hash order, so neither long
+    texts nor copies are favoured or left out.
     """
-    likely = docs.select(F.col(text_col).alias("text")).where("text rlike '[0-9@]' and length(text) < 20000")
-    texts = [r.text for r in bounded_sample(likely, max_documents).collect()]
+    passages = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))).alias("text"))
+    texts = [r.text for r in bounded_sample(passages.where("text rlike '[0-9@]'"), max_passages, distinct=True).collect()]
     chars, tags = training_windows(texts)
     return Tagger.new().fit(chars, tags) if len(chars) and tags.any() else None
 
 
+def stretches_to_read(codes: np.ndarray) -> list[tuple[int, int]]:
+    """Disjoint stretches of a text's character classes around digits and ``@``, out to the ends of words."""
+    anchors = np.flatnonzero((codes == 48) | (codes == 64))
+    if not len(anchors):
+        return []
+    gaps = np.concatenate(([-1], np.flatnonzero((codes == 32) | ((codes >= 9) & (codes <= 13))), [len(codes)]))
+    low, high = np.maximum(anchors - CONTEXT, 0), np.minimum(anchors + 1 + CONTEXT, len(codes))
+    start = np.maximum(gaps[np.searchsorted(gaps, low, "right") - 1] + 1, low - WORD)
+    start, end = np.minimum(start, low), np.minimum(gaps[np.searchsorted(gaps, high)], high + WORD)
+    heads = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
+    return list(zip(start[heads].tolist(), end[np.append(heads[1:], len(end)) - 1].tolist(), strict=True))
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds in each text, from overlapping windows around digits and ``@``."""
     stretches, rows, places = [], [], []
     for i, text in enumerate(texts):
-        ends: list[list[int]] = []
-        for m in _ANCHOR.finditer(text):
-            start, end = max(0, m.start() - CONTEXT), min(len(text), m.end() + CONTEXT)
-            if ends and start <= ends[-1][1]:
-                ends[-1][1] = end
-            else:
-                ends.append([start, end])
-        for start, end in ends:
-            codes = _classes(text[start:end])
+        every = _classes(text) if _ANCHOR.search(text) else np.empty(0, np.int64)
+        for start, end in stretches_to_read(every):
+            codes = every[start:end]
             for at in range(0, max(1, len(codes) - WINDOW + STEP), STEP):
                 rows.append(np.pad(codes[at:at + WINDOW], (0, WINDOW - len(codes[at:at + WINDOW])), constant_values=32))
                 places.append((len(stretches), at))
@@ -292,7 +306,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
                 end = at + 1
                 while end < len(tags) and tags[end] == tags[at] + 1:
                     end += 1
-                likely = chance[np.arange(at, end), tags[at:end]].min()
+                likely = chance[np.arange(at, end), tags[at:end]].mean()
                 if likely >= CONFIDENCE:
                     out[i].append((KINDS[tags[at] // 2], start + at, start + end))
                 at = end

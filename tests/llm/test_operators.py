@@ -131,12 +131,49 @@ def test_tagger_learns_spans_that_patterns_miss(spark):
     tagger = pii.train(spark.createDataFrame(rows, "text string"))
     texts = [(f"please call me at ({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)} before noon",) for _ in range(20)]
     clean = [("room 12 will close at 10",), (None,), ("",)]
+    chars, tags = pii.training_windows([r[0] for r in rows])
+    assert len(chars) >= 300 and tagger.gradients(chars.T, tags.T)[0] < 0.5, "the tagger hasn't learned its own training windows"
+    tagged = pii.tagged_spans([t for t, in texts], tagger)
+    assert sum(len(x) == 1 for x in tagged) >= 15, f"the tagger is sure of too little: {tagged}"
     found = pii.find_personal_data(spark.createDataFrame(texts + clean, "text string"), tagger).collect()
     assert sum(len(r.spans) == 1 and not r.pattern_spans for r in found[:20]) >= 15
     assert not any(r.spans for r in found[20:])
     assert pii.train(spark.createDataFrame([("no data",)], "text string")) is None
 
 
+def test_tagger_finds_rewritten_data_in_long_texts(spark):
+    # Names, addresses and numbers are made up for the test.
+    rng = random.Random(5)
+    words = "the report of our meeting was sent to all partners who had asked for it in spring".split()
+
+    def text(datum, n):
+        return " ".join([*rng.choices(words, k=n), datum, *rng.choices(words, k=n), f"on day {rng.randint(1, 28)}"])
+
+    def address():
+        return f"{rng.choice(['anna', 'bo', 'carla'])}.{rng.choice(['lindqvist', 'moreau'])}.{rng.choice(['accounting', 'sales'])}@mail{rng.randint(1, 9)}.example.org"
+    # One very long text, as often as all others together, must neither be left out nor crowd them out.
+    long = " ".join(text(address(), 200) for _ in range(150))
+    tagger = pii.train(spark.createDataFrame([(long,)] * 50 + [(text(address(), 20),) for _ in range(50)], "text string"))
+    data = [address().replace("@", " @ ") for _ in range(20)]
+    texts = [text(x, 3000) for x in data]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), tagger).collect()
+    assert sum([texts[r.id][s.start:s.end] for s in r.spans] == [data[r.id]] for r in found) >= 15
+    assert not any(pii.tagged_spans([text("nothing", 500) for _ in range(20)], tagger))
+
+
+def test_stretches_reach_the_ends_of_words():
+    for text in ("", "no data", "1", "a" * 300 + "1" + "b" * 300, "firstname.lastname.of.the.whole.department @ host " + "x " * 90 + "7"):
+        wanted = set()
+        for at in (i for i, c in enumerate(text) if c in "0123456789@"):
+            low, high = max(0, at - pii.CONTEXT), min(len(text), at + 1 + pii.CONTEXT)
+            while low > max(0, at - pii.CONTEXT - pii.WORD) and not text[low - 1].isspace():
+                low -= 1
+            while high < min(len(text), at + 1 + pii.CONTEXT + pii.WORD) and not text[high].isspace():
+                high += 1
+            wanted |= set(range(low, high))
+        assert {i for a, b in pii.stretches_to_read(pii._classes(text)) for i in range(a, b)} == wanted
+
+
 def test_text_statistics(spark, odd_texts):
     found = quality_rules.with_statistics(spark.createDataFrame(odd_texts, "doc_id long, text string")).collect()
     texts = dict(odd_texts)
