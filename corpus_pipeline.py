@@ -7,17 +7,20 @@
 5. Tokens: sampled SentencePiece ids of the remaining texts.
 
 Each stage works on all that the one before has kept, and its result is written before the next
-one begins. So a run that breaks off loses one stage at most.
+one begins. A run that breaks off goes on from there if the next one gets the same folder, so it
+loses one stage at most.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.llm import decontamination, language_id, pii, sentencepiece_sampling, simhash
 from flowscope.llm.jobs import pieces_path
-from flowscope.session import reliable_checkpoint, table, work_dir
+from flowscope.session import child_dirs, path_exists, reliable_checkpoint, table, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +74,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a tables folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a tables folder.
+
+    Stages that an earlier run has finished in ``folder`` are read instead of done again; without
+    one, the run gets a new folder. A broken-off attempt at a stage is left where it is.
+    """
     docs = table(spark, sf_dir, "documents")
-    folder = work_dir(spark, "corpus-pipeline")
+    folder = folder or work_dir(spark, "corpus-pipeline")
     for i, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{i}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        attempts = child_dirs(spark, f"{folder}/{i}-{name}")
+        path = next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
+        if path is None:
+            path = f"{folder}/{i}-{name}/{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
