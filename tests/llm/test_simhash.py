@@ -62,7 +62,7 @@ def test_close_fingerprints_always_meet():
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, j) for j in range(101, 140)] + [(300, 200), (250, 300), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    want = {i: 1 for i in range(2, 61)} | {j: 100 for j in range(101, 140)} | {250: 200, 300: 200}
+    want = {i: 1 for i in range(1, 61)} | {j: 100 for j in range(100, 140)} | {200: 200, 250: 200, 300: 200}
     assert found == want
 
 
