@@ -66,6 +66,15 @@ def test_components_of_chains_and_stars(spark):
     assert found == want
 
 
+def test_groups_of_close_fingerprints(spark, monkeypatch):
+    """The smallest id may belong to any fingerprint of a group, the smallest one included."""
+    prints = [(1, 0b0), (2, 0b11), (3, 0b1111), (9, 1 << 62), (8, 1 << 62 | 1), (7, 1 << 62 | 7), (20, 1 << 40), (21, 1 << 40), (30, (1 << 64) - 1), (29, (1 << 64) - 2)]
+    frame = spark.createDataFrame([(i, f - (1 << 64) if f >> 63 else f) for i, f in prints], "id long, fp long")
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda *_: frame)
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(frame).collect()}
+    assert found == groups(sorted(prints))
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
