@@ -3,12 +3,14 @@
 import json
 import os
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowscope.catalog import CLASS_RESPONSE, GENERIC_ACTIONS, RULE_ACTIONS
 from flowscope.operators import triage
+from flowscope.operators.history import append_alerts
 from flowscope.operators.quantiles import bucket_of, exact_quantiles
 from flowscope.plans import history_jobs, run_jobs
 from flowscope.streaming import flows as streams
@@ -52,6 +54,14 @@ def test_scores_that_come_days_late_are_counted(spark, tmp_path):
     assert land((1, "DoS", "2026-03-08"), (3, "DoS", "2026-03-05"), (4, "Botnet", "2026-03-05")) == {"DoS": 3, "Botnet": 1}
 
 
+def test_a_history_may_begin_without_alerts(spark, tmp_path):
+    alerts = spark.createDataFrame([("r", 1, 0, datetime(2026, 3, 9))], "run_id string, flow_index long, advisory_pos int, ts_utc timestamp")
+    path = str(tmp_path / "history")
+    assert append_alerts(alerts.where("false"), path).count() == 0
+    assert append_alerts(alerts.where("false"), path).count() == 0
+    assert [append_alerts(alerts, path).count() for _ in range(2)] == [1, 0]
+
+
 def test_roll_ups_read_only_what_they_need(spark, small):
     def columns_read(df, table):
         plan = df._jdf.queryExecution().executedPlan().toString()
