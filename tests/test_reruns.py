@@ -54,6 +54,14 @@ def test_scores_that_come_days_late_are_counted(spark, tmp_path):
     assert land((1, "DoS", "2026-03-08"), (3, "DoS", "2026-03-05"), (4, "Botnet", "2026-03-05")) == {"DoS": 3, "Botnet": 1}
 
 
+def test_packet_rates_of_scattered_flow_ids_share_files(spark, tmp_path):
+    flows = spark.range(3000).selectExpr("id * 1000000007 AS flow_id", "id * 0.5D AS flow_packets_s")
+    streams.write_rate_lookup(flows.union(flows.limit(10)), str(tmp_path / "rates"))
+    rates = spark.read.parquet(str(tmp_path / "rates"))
+    assert len(rates.inputFiles()) <= 8
+    assert sorted(map(tuple, rates.collect())) == sorted(map(tuple, flows.collect()))
+
+
 def test_a_history_may_begin_without_alerts(spark, tmp_path):
     alerts = spark.createDataFrame([("r", 1, 0, datetime(2026, 3, 9))], "run_id string, flow_index long, advisory_pos int, ts_utc timestamp")
     path = str(tmp_path / "history")
